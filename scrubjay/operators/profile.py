@@ -180,3 +180,25 @@ def missing_pattern(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (df.select(pattern.alias("pattern"), missing.cast("int").alias("missing"))
             .groupBy("pattern").agg(F.count(F.lit(1)).alias("rows"), F.first("missing").alias("missing"))
             .select("pattern", "rows", "missing"))
+
+
+def grouped_summary(df: DataFrame, key: str, value: str,
+                    names: Sequence[str] = ("min_value", "q1", "median", "mean", "q3",
+                                            "max_value", "nulls")) -> DataFrame:
+    """Per value of ``key`` (few distinct keys, e.g. models): min, exact quartiles,
+    mean and max of non-null ``value`` and its null count."""
+    spark = df.sparkSession
+    v = F.col(value).cast("double")
+    v = F.when(~F.isnan(v), v)
+    simple = df.groupBy(key).agg(F.min(v).alias("mn"), F.avg(v).alias("av"),
+                                 F.max(v).alias("mx"), F.count_if(v.isNull()).alias("nl"))
+    qs = exact_quantiles(df.select(key, v.alias("__v")), key, "__v", (0.25, 0.5, 0.75))
+    rows = []
+    for r in simple.collect():
+        q = qs.get(r[key], {})
+        rows.append((r[key], r["mn"], q.get(0.25), q.get(0.5), r["av"], q.get(0.75), r["mx"],
+                     int(r["nl"])))
+    schema = T.StructType([T.StructField(key, df.schema[key].dataType)] +
+                          [T.StructField(n, T.DoubleType()) for n in names[:-1]] +
+                          [T.StructField(names[-1], T.LongType())])
+    return spark.createDataFrame(rows, schema)

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scrubjay.session import work_root
+
 
 def top_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The first ``n`` rows in ``order`` (give a total order for repeatable output)."""
@@ -74,7 +76,8 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: str,
 
     Plan: range-partition by (groups, order), number the partitions, take
     running totals within each (partition, group) and add the totals of all
-    earlier partitions of that group.  Work stays spread over all partitions
+    earlier partitions of that group.  The range-partitioned rows are
+    checkpointed to the shared checkpoint folder, which also cuts lineage.  Work stays spread over all partitions
     however few groups there are; only a (partitions x groups) table of
     partition totals is combined.
     """
@@ -82,8 +85,13 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: str,
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ocol = F.col(order).desc() if descending else F.col(order).asc()
     part = "__part"
+    work_root(spark)
+    # Checkpointed so both uses below see the same partition numbers: the range
+    # bounds come from sampling, and two separately planned range shuffles may
+    # draw different bounds.
     ranged = (df.repartitionByRange(n, *[F.col(g) for g in groups], ocol)
-              .withColumn(part, F.spark_partition_id()))
+              .withColumn(part, F.spark_partition_id())
+              .checkpoint(eager=True))
     local = Window.partitionBy(part, *groups).orderBy(ocol).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     with_local = ranged.select("*", *[F.sum(s).over(local).alias(f"__loc_{s}") for s in sums])
