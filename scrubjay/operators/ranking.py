@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scrubjay.session import work_root
+from scrubjay.session import cut_lineage
 
 
 def top_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
@@ -85,13 +85,11 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: str,
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ocol = F.col(order).desc() if descending else F.col(order).asc()
     part = "__part"
-    work_root(spark)
     # Checkpointed so both uses below see the same partition numbers: the range
     # bounds come from sampling, and two separately planned range shuffles may
     # draw different bounds.
-    ranged = (df.repartitionByRange(n, *[F.col(g) for g in groups], ocol)
-              .withColumn(part, F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = cut_lineage(df.repartitionByRange(n, *[F.col(g) for g in groups], ocol)
+                         .withColumn(part, F.spark_partition_id()))
     local = Window.partitionBy(part, *groups).orderBy(ocol).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     with_local = ranged.select("*", *[F.sum(s).over(local).alias(f"__loc_{s}") for s in sums])

@@ -244,3 +244,36 @@ def cv_auc(df: DataFrame, label: str = "ckd", feats: list[str] = MODEL_FEATURES,
 def ckd_cv_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten-fold cross-validated AUC of the full logistic model, repeated three times."""
     return cv_auc(_screen(spark, base_dir))
+
+
+# ------------------------------------------------------------ imputation
+
+def ckd_nearest_mean_impute(spark: SparkSession, base_dir: str, target: str = "ldl",
+                            predictors: tuple[str, ...] = ("age", "hdl")) -> DataFrame:
+    """Fill ``target`` from the complete row with the nearest regression prediction."""
+    from scrubjay.operators.impute import nearest_mean_fill
+    return nearest_mean_fill(_screen(spark, base_dir), target, list(predictors))
+
+
+def ckd_pmm_impute(spark: SparkSession, base_dir: str, m: int = 5, maxit: int = 25,
+                   seed: int = 500, keep: int = 5) -> DataFrame:
+    """The eight body measures imputed by chained predictive mean matching
+    (chain ``keep`` of ``m``, ``maxit`` sweeps): row_id and the measures."""
+    from scrubjay.operators.impute import pmm_impute
+    s = _screen(spark, base_dir).select("row_id", *IMPUTED_MEASURES)
+    return pmm_impute(s, IMPUTED_MEASURES, m=m, maxit=maxit, seed=seed, keep=keep)
+
+
+def ckd_knn_fill_category(spark: SparkSession, base_dir: str, target: str = "diabetes",
+                          k: int = 5, predictors: tuple[str, ...] = tuple(IMPUTED_MEASURES),
+                          ) -> DataFrame:
+    """Fill a 0/1 or level indicator by majority vote of its k nearest people."""
+    from scrubjay.operators.neighbours import knn_fill
+    return knn_fill(_screen(spark, base_dir), target, list(predictors), k)
+
+
+def ckd_knn_k_selection(spark: SparkSession, base_dir: str, target: str = "diabetes",
+                        predictors: tuple[str, ...] = tuple(IMPUTED_MEASURES)) -> DataFrame:
+    """Accuracy of k = 5, 7, ..., 23 by ten-fold cross-validation repeated three times."""
+    from scrubjay.operators.neighbours import choose_k
+    return choose_k(_screen(spark, base_dir), target, list(predictors))

@@ -64,3 +64,16 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the work root for one run of one job."""
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared checkpoint folder (reliable, survives the
+    loss of an executor), computing it only once: the rows are cached while
+    the checkpoint is written, as checkpointing alone would compute them twice."""
+    from pyspark import StorageLevel
+
+    work_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
