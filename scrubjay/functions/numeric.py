@@ -29,13 +29,15 @@ def inverse_logit(eta: str | Column) -> Column:
     return F.when(e >= 0, 1.0 / (1.0 + F.exp(-e))).otherwise(F.exp(e) / (1.0 + F.exp(e)))
 
 
-def hash_fraction(*cols: str | Column, seed: int = 0) -> Column:
-    """A repeatable value in [0, 1) from the given columns and seed.
+def hash_fraction(*cols: str | Column, seed: int | Column = 0) -> Column:
+    """A repeatable value in [0, 1) from the given columns and seed (a number,
+    or an integer column for a seed that varies by row).
 
     Unlike ``rand(seed)`` it does not depend on partitioning or task order, so
     a recomputed partition draws the same numbers.
     """
-    h = F.xxhash64(F.lit(seed), *[_c(c) for c in cols])
+    s = seed if isinstance(seed, Column) else F.lit(seed)
+    h = F.xxhash64(s, *[_c(c) for c in cols])
     return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
 
 
