@@ -96,23 +96,27 @@ def suffix_order(data: np.ndarray) -> np.ndarray:
     following = np.minimum.accumulate(np.where(step != 0, np.arange(n), n)[::-1])[::-1]
     smaller = step[following] > 0
 
-    # Stage 1: sort by eight more bytes at a time, as long as there are ties.
+    # Stage 1: sort by eight bytes, then by five more at a time (which leaves 24 bits of a key for
+    # the group of ties), as long as strings are tied that differ within LENGTH bytes, which
+    # three hashed grams tell.
+    grams = _gram_hashes(np.append(data, np.zeros(LENGTH, np.uint8)))
+    middle, last = (LENGTH - GRAM) // 2, LENGTH - GRAM
+    whole = (grams[:n] * np.uint64(BASE) + grams[middle:middle + n]) * np.uint64(BASE) + grams[last:last + n]
     order = np.flatnonzero(smaller)
     order = order[np.argsort(word[order], kind="stable")]
-    group = np.cumsum(np.append(True, word[order][1:] != word[order][:-1])[:len(order)])
-    for depth in range(8, LENGTH, 8):
-        tied = np.append(False, group[1:] == group[:-1])[:len(group)]
-        open_ = np.flatnonzero(tied | np.append(tied[1:], False))
-        if not len(open_):
+    open_, key, own = np.arange(len(order)), word[order], np.zeros(len(order), np.int64)
+    for depth in range(8, LENGTH + 5, 5):
+        own = np.cumsum(np.append(True, (key[1:] != key[:-1]) | (own[1:] != own[:-1]))[:len(own)])
+        string = whole[order[open_]]
+        mixed = np.zeros(len(own) + 1, bool)
+        mixed[own[1:][(own[1:] == own[:-1]) & (string[1:] != string[:-1])]] = True
+        open_, own = open_[mixed[own]], own[mixed[own]]
+        if depth >= LENGTH or not len(open_):
             break
-        at, own = order[open_], group[open_]
-        key = word[np.minimum(at + depth, len(word) - 1)]
-        turn = np.lexsort((key, own))
+        at = order[open_]
+        key = own.astype(np.uint64) << np.uint64(40) | word[np.minimum(at + depth, len(word) - 1)] >> np.uint64(24)
+        turn = np.argsort(key)
         order[open_], key = at[turn], key[turn]
-        split = np.append(False, (key[1:] != key[:-1]) & (own[1:] == own[:-1]))
-        new = np.append(True, group[1:] != group[:-1])
-        new[open_] |= split
-        group = np.cumsum(new)
 
     # Stage 2: a suffix larger than the one after it comes in its bucket when that one is met.
     firsts = np.searchsorted(data[order], np.arange(257))
@@ -140,9 +144,14 @@ def suffix_order(data: np.ndarray) -> np.ndarray:
 
 
 def repeated_starts(strings: list[bytes]) -> list[np.ndarray]:
-    """For each string, the places from which LENGTH bytes also occur elsewhere in ``strings``."""
-    data = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8)
-    sizes = np.array([len(s) for s in strings])
+    """For each string, the places from which LENGTH bytes also occur elsewhere in ``strings``.
+
+    Equal strings are sorted once; all their places are repeated."""
+    number: dict[bytes, int] = {}
+    which = [number.setdefault(string, len(number)) for string in strings]
+    several = np.bincount(which) > 1
+    data = np.frombuffer(b"\0".join(number) + b"\0", np.uint8)
+    sizes = np.array([len(s) for s in number])
     first = np.cumsum(sizes + 1) - sizes - 1
     whole = np.zeros(len(data) + 1, np.int8)
     np.add.at(whole, first, 1)
@@ -154,7 +163,8 @@ def repeated_starts(strings: list[bytes]) -> list[np.ndarray]:
         same = data[a + i] == data[b + i]
         a, b = a[same], b[same]
     found = np.unique(np.append(a, b))
-    return [part - start for part, start in zip(np.split(found, np.searchsorted(found, first[1:])), first)]
+    parts = np.split(found, np.searchsorted(found, first[1:]))
+    return [np.arange(max(sizes[i] - LENGTH + 1, 0)) if several[i] else parts[i] - first[i] for i in which]
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
