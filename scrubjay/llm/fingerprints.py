@@ -5,9 +5,9 @@ paragraphs' vectors, each component modulo a power of two.  So the order of para
 doesn't matter, and a paragraph is inserted or deleted by adding or subtracting its
 vector, without the rest of the text.
 
-Two components of 64 bits come from the whole paragraph and decide equality.  The
-others are 64 components of 16 bits, four to a long, which count set bits in the hashes
-of the paragraph's word pairs.  How far such counts lie apart in two fingerprints
+Four components of 32 bits come from the whole paragraph and decide equality.  The
+others are 64 components, two to a long, which count set bits in the hashes of the
+paragraph's word pairs.  How far such counts lie apart in two fingerprints
 estimates how many word pairs the two texts don't share.
 """
 
@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 
 from scrubjay.llm.common import read_documents, settled, text_or_empty
 
-LONGS = 16
-#: The lowest bit of each of the four 16-bit components in a long.
-LOW_BITS = 0x0001000100010001
+WHOLE, LONGS = 4, 32
+#: The lowest bit of each of the two components in a long.
+LOW_BITS = 1 << 32 | 1
 #: Documents are put in order within blocks of so many ids.
 IDS_PER_BLOCK = 1024
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
-    """``keys`` and ``fingerprint`` (array of longs: two paragraph hashes, the number of word
+    """``keys`` and ``fingerprint`` (array of longs: four paragraph hashes, the number of word
     pairs, the bit counts), one row for each distinct value of ``keys``.
 
     Texts under equal keys are added up as if they were one.  Null counts as empty; an
@@ -37,7 +37,9 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
                               *[F.xxhash64("_paragraph", F.lit(i)).alias(f"_whole{i}") for i in (1, 2)])
     pairs = F.transform("_words", lambda word, i: F.xxhash64(word, F.get(F.col("_words"), i + 1)))
     pairs = words.select(*keys, "_whole1", "_whole2", F.posexplode(pairs).alias("_at", "_pair"))
-    whole = [F.sum(F.when(F.col("_at") == 0, F.col(name)).otherwise(0)) for name in ("_whole1", "_whole2")]
+    halves = [half for name in ("_whole1", "_whole2")
+              for half in (F.col(name).bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(name, 32))]
+    whole = [F.pmod(F.sum(F.when(F.col("_at") == 0, half).otherwise(0)), F.lit(1 << 32)) for half in halves]
     counts = [F.sum(F.shiftrightunsigned("_pair", i).bitwiseAND(F.lit(LOW_BITS))) for i in range(LONGS)]
     parts = [part.alias(f"_{i}") for i, part in enumerate([*whole, F.count("*"), *counts])]
     return pairs.groupBy(*keys).agg(*parts).select(
@@ -47,21 +49,19 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
 def combined(a: Column, b: Column, sign: int = 1) -> Column:
     """The fingerprint of the paragraphs of ``a`` with those of ``b`` inserted, or deleted
     where ``sign`` is -1."""
-    return F.zip_with(a, b, lambda x, y: x + y * sign)
+    total = F.zip_with(a, b, lambda x, y: x + y * sign)
+    return F.transform(total, lambda x, i: F.when(i < WHOLE, F.pmod(x, F.lit(1 << 32))).otherwise(x))
 
 
 def _components(fingerprint: Column) -> Column:
     """The signed value of each bit count: how much it exceeds what chance gives."""
-    pairs = F.get(fingerprint, F.lit(2))
-    quarter = lambda i: F.transform(
-        F.slice(fingerprint, 4, LONGS),
-        lambda x: F.pmod(F.shiftrightunsigned(x, 16 * i).bitwiseAND(F.lit(0xFFFF)) * 2 - pairs + 32768,
-                         F.lit(65536)) - 32768)
-    return F.concat(*[quarter(i) for i in range(4)])
+    pairs, counts = F.get(fingerprint, F.lit(WHOLE)), F.slice(fingerprint, WHOLE + 2, LONGS)
+    return F.concat(F.transform(counts, lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)) * 2 - pairs),
+                    F.transform(counts, lambda x: F.shiftrightunsigned(x, 32) * 2 - pairs))
 
 
 def _squares(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x)
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
 
 
 def likeness(a: Column, b: Column) -> Column:

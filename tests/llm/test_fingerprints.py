@@ -58,6 +58,11 @@ def test_documents_follow_each_other(spark, tmp_path):
         assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and row.n_chars == len(own)
 
 
+def test_sums_of_many_paragraphs_stay_in_range(spark):
+    df = spark.range(40).selectExpr("id", "array_join(transform(sequence(1, 3000), x -> concat('line ', x * id)), '\n') as text")
+    assert fp.fingerprints(df, ["id"], "text").select("fingerprint").distinct().count() == 40
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert fp.document_fingerprints(spark, str(tmp_path)).count() == 0
