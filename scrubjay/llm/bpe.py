@@ -11,7 +11,8 @@ the lowest bucket take their own next merge at once, as arrays.  A long pre-toke
 a queue to itself with a bucket for each rank.
 
 Words repeat a lot, so each Python worker keeps the ids of the blank-separated
-chunks that it has met lately; of more than ``CHUNKS_KEPT``, those in the current texts stay.
+chunks that it has met lately.  Of more than ``CHUNKS_KEPT``, those that several groups of
+texts have held stay.
 """
 
 from __future__ import annotations
@@ -34,9 +35,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PRE_TOKEN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+"
              rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-CHUNKS_KEPT = 300_000
+CHUNKS_KEPT = 500_000
 LONGEST_SHARED = 256
-CHARACTERS_AT_ONCE = 2_000_000
+CHARACTERS_AT_ONCE = 4_000_000
 
 
 class Bits:
@@ -81,6 +82,7 @@ class Codec:
         self.cut = regex.compile(rf" (?=[^{SPACE}])").split
         self.blank_run = regex.compile(rf" (?:[{SPACE}]|\Z)").search
         self.known: dict[str, bytes] = {}
+        self.met_once: set[str] = set()
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one pre-token of any length."""
@@ -214,9 +216,14 @@ class Codec:
             first, *rest = self.cut(text) if self.blank_run(text) else text.split(" ")
             cut.append([first, *[" " + chunk for chunk in rest]])
         met = set().union(*cut)
+        self.met_once -= met
         if len(self.known) > CHUNKS_KEPT:
-            self.known = {chunk: self.known[chunk] for chunk in met & self.known.keys()}
-        self.known |= self.learn(list(met - self.known.keys()))
+            for chunk in self.met_once if len(self.met_once) > CHUNKS_KEPT // 4 else list(self.known):
+                del self.known[chunk]
+            self.met_once = set()
+        new = met - self.known.keys()
+        self.known |= self.learn(list(new))
+        self.met_once |= new
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
 
     def decode(self, ids: list[bytes]) -> list[bytes]:
