@@ -150,8 +150,7 @@ def property_address_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every sale with its property address filled from the same parcel where null."""
     s = _sales(spark, base_dir)
     return cleaning.fill_from_peers(s, "parcel_id", "unique_id", "property_address",
-                                    flag="filled").select(
-        "unique_id", "parcel_id", "property_address", "filled")
+                                    flag="filled").select(*s.columns, "filled")
 
 
 PROPERTY_ADDRESS_BACKFILL_SQL = """
@@ -159,7 +158,7 @@ WITH donors AS (
   SELECT parcel_id, arg_max(property_address, unique_id) AS donor FROM property_sales
   WHERE property_address IS NOT NULL AND parcel_id IS NOT NULL GROUP BY parcel_id
 )
-SELECT s.unique_id, s.parcel_id, coalesce(s.property_address, d.donor) AS property_address,
+SELECT s.* REPLACE (coalesce(s.property_address, d.donor) AS property_address),
        (s.property_address IS NULL AND d.donor IS NOT NULL) AS filled
 FROM property_sales s LEFT JOIN donors d ON s.parcel_id = d.parcel_id
 """
@@ -203,12 +202,11 @@ FROM property_sales GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
 def property_duplicate_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sale rows that keeping the largest unique_id per sale would delete."""
     s = _sales(spark, base_dir)
-    return cleaning.rows_not_kept(s, duplicate_key(), "unique_id").select(
-        "unique_id", "parcel_id", "sale_date", "sale_price", "legal_reference", "recorded_at")
+    return cleaning.rows_not_kept(s, duplicate_key(), "unique_id").select(*s.columns)
 
 
 PROPERTY_DUPLICATE_REJECTS_SQL = """
-SELECT unique_id, parcel_id, sale_date, sale_price, legal_reference, recorded_at FROM (
+SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY parcel_id, sale_price, CAST(sale_date AS DATE),
                                             legal_reference ORDER BY unique_id DESC) AS rn
   FROM property_sales
@@ -257,13 +255,11 @@ SALES_FOR_PARCEL_SQL = "SELECT * FROM property_sales WHERE parcel_id = '105 11 0
 
 def missing_address_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every sale flagged by whether it has a property address."""
-    return _sales(spark, base_dir).select(
-        "unique_id", "parcel_id", "property_address",
-        F.col("property_address").isNotNull().alias("has_address"))
+    return _sales(spark, base_dir).withColumn("has_address", F.col("property_address").isNotNull())
 
 
 MISSING_ADDRESS_ROWS_SQL = """
-SELECT unique_id, parcel_id, property_address, property_address IS NOT NULL AS has_address
+SELECT *, property_address IS NOT NULL AS has_address
 FROM property_sales
 """
 

@@ -152,8 +152,9 @@ FIRST_NAME_CONTAINS_SQL = "SELECT * FROM worker WHERE strpos(first_name, 'a') >
 
 
 def first_name_pattern(spark: SparkSession, base_dir: str, pattern: str = "_____h") -> DataFrame:
-    """Workers whose whole first name matches a LIKE pattern (``_`` one char, ``%`` any run)."""
-    return _worker(spark, base_dir).filter(F.col("first_name").like(pattern))
+    """Workers whose whole first name matches a LIKE pattern (``_`` one char, ``%`` any run;
+    all other characters, a backslash included, stand for themselves)."""
+    return _worker(spark, base_dir).filter(F.col("first_name").like(pattern.replace("\\", "\\\\")))
 
 
 FIRST_NAME_PATTERN_SQL = "SELECT * FROM worker WHERE first_name LIKE '_____h'"

@@ -37,3 +37,13 @@ def test_matches_sql(spark, data_root, folder, name, ordered):
     got = getattr(staff, name)(spark, base)
     want = duckdb_result(base, getattr(staff, name.upper() + "_SQL"))
     assert_same_rows(got, want, ordered=ordered)
+
+
+def test_pattern_takes_a_backslash_literally(spark, tmp_path):
+    rows = [(1, "a\\b"), (2, "ab"), (3, "a\\_"), (4, "axb")]
+    df = spark.createDataFrame(rows, "worker_id long, first_name string")
+    for column, kind in (("last_name", "string"), ("salary", "long"), ("joining_date", "timestamp_ntz"), ("department", "string")):
+        df = df.selectExpr("*", f"cast(null as {kind}) as {column}")
+    df.write.parquet(str(tmp_path / "worker.parquet"))
+    found = lambda pattern: sorted(r.worker_id for r in staff.first_name_pattern(spark, str(tmp_path), pattern).collect())
+    assert found("a\\_") == [1, 3] and found("a_b") == [1, 4] and found("a\\b") == [1]
