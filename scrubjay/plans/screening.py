@@ -63,6 +63,17 @@ GROUP BY pattern
 """
 
 
+def ckd_missing_pattern_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row with the number of nulls in each imputed measure and in all of them together."""
+    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in IMPUTED_MEASURES]
+    return _screen(spark, base_dir).agg(*nulls).withColumn("total", sum(F.col(c) for c in IMPUTED_MEASURES))
+
+
+CKD_MISSING_PATTERN_TOTALS_SQL = ("SELECT " + ", ".join(f"count(*) - count({c}) AS {c}" for c in IMPUTED_MEASURES)
+                                  + ", " + " + ".join(f"count(*) - count({c})" for c in IMPUTED_MEASURES)
+                                  + " AS total FROM kidney_screen")
+
+
 def ckd_incomplete_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """People lacking at least one of the measures to impute (age aside)."""
     return features.incomplete_rows(_screen(spark, base_dir), IMPUTED_MEASURES[1:])
@@ -102,6 +113,30 @@ FROM (SELECT row_id, ldl, hdl,
 """
 
 
+def ckd_stored_value_conflicts(spark: SparkSession, base_dir: str, tolerance: float = 0.01) -> DataFrame:
+    """Stored bmi, obese and total_chol values that contradict the person's own measures:
+    one row per person and column; the numbers may differ by ``tolerance``, the flag not at all."""
+    s = _screen(spark, base_dir)
+    columns = {"bmi": tolerance, "obese": 0.0, "total_chol": tolerance}
+    kept = s.withColumns({f"stored_{c}": F.col(c).cast("double") for c in columns})
+    each = [F.struct(F.lit(c).alias("column_name"), F.col(f"stored_{c}").alias("stored"),
+                     F.col(c).cast("double").alias("recomputed"), F.lit(most).alias("most"))
+            for c, most in columns.items()]
+    return (features.derive_risk_features(kept).select("row_id", F.inline(F.array(*each)))
+            .filter(F.abs(F.col("stored") - F.col("recomputed")) > F.col("most")).drop("most"))
+
+
+CKD_STORED_VALUE_CONFLICTS_SQL = f"""
+WITH again AS ({CKD_DERIVE_FEATURES_SQL}), pairs AS (
+  SELECT row_id, 'bmi' AS column_name, s.bmi AS stored, a.bmi AS recomputed, 0.01 AS most
+  FROM kidney_screen s JOIN again a USING (row_id)
+  UNION ALL SELECT row_id, 'obese', s.obese, a.obese, 0 FROM kidney_screen s JOIN again a USING (row_id)
+  UNION ALL SELECT row_id, 'total_chol', s.total_chol, a.total_chol, 0.01 FROM kidney_screen s JOIN again a USING (row_id)
+)
+SELECT row_id, column_name, stored, recomputed FROM pairs WHERE abs(stored - recomputed) > most
+"""
+
+
 def ckd_design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Indicators for every race group and every care source but the first."""
     s = _screen(spark, base_dir)

@@ -10,7 +10,8 @@ from scrubjay.operators import logistic
 from scrubjay.plans import screening
 from tests.oracle import assert_same_rows, duckdb_result
 
-CASES = ["ckd_profile", "ckd_missing_pattern", "ckd_incomplete_rows", "ckd_label_split",
+CASES = ["ckd_profile", "ckd_missing_pattern_totals", "ckd_stored_value_conflicts",
+         "ckd_missing_pattern", "ckd_incomplete_rows", "ckd_label_split",
          "ckd_derive_features", "ckd_design_matrix"]
 
 
