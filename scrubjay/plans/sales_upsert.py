@@ -1,15 +1,12 @@
 """Incremental maintenance of the cleaned sales table from batches of newly
 recorded sales.
 
-Each batch is merged into a raw store by unique_id; every parcel it touches
-(its own parcels and the former parcels of rows it replaces) is cleaned again
-from the raw store, because address filling and duplicate removal only ever
-look within one parcel.  Both tables are kept in hash buckets of parcel_id,
-so a batch rewrites only the buckets of the parcels it touches.  Every step
-is idempotent given the batch, and a batch is logged as applied only after
-both tables are written: a batch applied twice, or re-applied after a stop
-part-way, leaves the same tables.  Applying all batches in order gives the
-same table as cleaning the whole export at once.
+A batch adds sales and replaces those with the same unique_id.  Every parcel it
+touches (its own parcels and the former parcels of rows it replaces) is cleaned
+again from all its sales, because address filling and duplicate removal only
+ever look within one parcel.  A batch counts once it is logged: applied twice,
+or applied again after a stop part-way, it leaves the same table.  Applying all
+batches in order gives the same table as cleaning the whole export at once.
 """
 
 from __future__ import annotations
@@ -17,59 +14,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubjay.operators.merge import upsert
-from scrubjay.plans.property import CLEAN_COLUMNS, clean_sales
-from scrubjay.sources import buckets as bk
+from scrubjay.plans.property import clean_sales
+from scrubjay.sources import versions
 from scrubjay.sources.tables import PROPERTY_SALES
 
-BUCKETS = 8
-
-
-def _paths(root: str) -> dict[str, str]:
-    return {n: f"{root}/{n}" for n in ("raw", "clean", "log", "staging_raw", "staging_clean")}
-
 
 def apply_sales_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: str,
-                      buckets: int = BUCKETS, force: bool = False) -> bool:
+                      force: bool = False) -> bool:
     """Merge one batch of raw sales into the tables under ``root``.  Returns False
     (and changes nothing) when the batch is already logged, unless ``force``."""
-    p = _paths(root)
-    if not force and batch_id in bk.applied_batches(spark, p["log"]):
+    done = versions.applied(spark, root)
+    if batch_id in done and not force:
         return False
-    cols = [f.name for f in PROPERTY_SALES.fields]
-    new = batch.select(*cols).withColumn(bk.BUCKET, bk.bucket_of("parcel_id", buckets))
-    raw = bk.read_or_none(spark, p["raw"])
-    clean = bk.read_or_none(spark, p["clean"])
-    if raw is None:
-        raw = spark.createDataFrame([], new.schema)
-    replaced = raw.join(new.select("unique_id"), "unique_id", "left_semi")
-    touched = new.select("parcel_id", bk.BUCKET).unionByName(
-        replaced.select("parcel_id", bk.BUCKET)).distinct()
-    touched_buckets = touched.select(bk.BUCKET).distinct()
-    raw_part = upsert(raw.join(touched_buckets, bk.BUCKET, "left_semi"), new, "unique_id")
-    in_touched = raw_part.join(
-        touched, raw_part["parcel_id"].eqNullSafe(touched["parcel_id"]), "left_semi")
-    recleaned = clean_sales(in_touched.drop(bk.BUCKET), "max").withColumn(
-        bk.BUCKET, bk.bucket_of("parcel_id", buckets))
-    if clean is not None:
-        kept = (clean.join(touched_buckets, bk.BUCKET, "left_semi")
-                .join(touched, clean["parcel_id"].eqNullSafe(touched["parcel_id"]), "left_anti"))
-        clean_part = kept.select(*CLEAN_COLUMNS, bk.BUCKET).unionByName(recleaned)
-    else:
-        clean_part = recleaned
-    # Stage both new versions before publishing either: the clean part reads
-    # the old raw buckets.
-    bk.stage(raw_part, p["staging_raw"])
-    bk.stage(clean_part.select(*CLEAN_COLUMNS, bk.BUCKET), p["staging_clean"])
-    bk.publish(spark, p["staging_raw"], p["raw"])
-    bk.publish(spark, p["staging_clean"], p["clean"])
-    bk.record_batch(spark, p["log"], batch_id)
+    earlier = sorted(done.values())
+    versions.apply(batch.select(*PROPERTY_SALES.names), root, batch_id, max(earlier, default=0) + 1, earlier,
+                   F.xxhash64("parcel_id"), clean_sales, "unique_id")
     return True
 
 
 def cleaned_table(spark: SparkSession, root: str) -> DataFrame:
     """The maintained cleaned sales table."""
-    return spark.read.parquet(_paths(root)["clean"]).select(*CLEAN_COLUMNS)
+    schema = clean_sales(spark.createDataFrame([], PROPERTY_SALES)).schema
+    return versions.current(spark, root, schema)
 
 
 def apply_in_order(spark: SparkSession, root: str,

@@ -24,7 +24,7 @@ def property_sales_stream_dedupe(spark: SparkSession, base_dir: str,
     out = sales_dedupe.run_dedupe_job(
         spark, table_path(base_dir, "property_sales"), os.path.join(run, "out"),
         os.path.join(run, "checkpoint"), dt.timedelta(days=horizon_days))
-    return spark.read.parquet(out)
+    return sales_dedupe.kept_sales(spark, out)
 
 
 PROPERTY_SALES_STREAM_DEDUPE_SQL = """

@@ -1,12 +1,10 @@
 """Parquet tables kept in hash buckets of a key, so a merge rewrites only the
-buckets it touches (dynamic partition overwrite) instead of the whole table,
-plus a log of applied batches so an interrupted run resumes where it stopped."""
+buckets it touches (dynamic partition overwrite) instead of the whole table."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 BUCKET = "bucket"
 
@@ -16,13 +14,6 @@ def bucket_of(col: str, buckets: int) -> Column:
     return F.coalesce(F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)), F.lit(0)).cast("int")
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def stage(df: DataFrame, staging: str) -> None:
     """Write ``df`` whole to ``staging`` (replacing it), cutting its dependence on
     the table it was read from before that table is overwritten."""
@@ -49,14 +40,3 @@ def replace_buckets(df: DataFrame, path: str, staging: str) -> None:
     read ``path`` itself: it is staged first)."""
     stage(df, staging)
     publish(df.sparkSession, staging, path)
-
-
-def applied_batches(spark: SparkSession, log_path: str) -> set[str]:
-    log = read_or_none(spark, log_path)
-    return set() if log is None else {r[0] for r in log.select("batch").collect()}
-
-
-def record_batch(spark: SparkSession, log_path: str, batch: str) -> None:
-    """Mark ``batch`` as applied (one small file per batch; rewriting it is harmless)."""
-    spark.createDataFrame([(batch,)], "batch string").coalesce(1).write.mode("overwrite") \
-        .parquet(f"{log_path}/entry={batch}")

@@ -1,0 +1,81 @@
+"""A result table kept up to date batch by batch, without rewriting older files.
+
+The result is derived group by group (a parcel, a sale), so a batch only affects the groups it
+touches.  Each batch is one version with its own folders:
+
+* ``entries/version=N``: the rows of the batch;
+* ``touched/version=N``: the groups to derive again;
+* ``results/version=N``: the results of those groups, from all their entries up to N;
+* ``log/version=N``: written last, which makes the version count.
+
+The current result of a group is that of its latest version.  A version that was cut short isn't
+in the log: it is ignored, and replaced whole when its batch is applied again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+GROUP, VERSION = "__group", "version"
+LOG_SCHEMA = "batch string, version long"
+
+
+def applied(spark: SparkSession, root: str) -> dict[str, int]:
+    """The version of every batch applied so far."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
+    except AnalysisException:  # nothing has been applied yet
+        return {}
+    return {r["batch"]: r["version"] for r in log.collect()}
+
+
+def _versions(spark: SparkSession, root: str, part: str, schema: T.StructType, numbers: list[int]) -> DataFrame:
+    fields = [*schema.fields, T.StructField(GROUP, T.LongType()), T.StructField(VERSION, T.LongType())]
+    folders = [f"{root}/{part}/{VERSION}={n}" for n in numbers]
+    return spark.read.schema(T.StructType(fields)).option("basePath", f"{root}/{part}").parquet(*folders)
+
+
+def apply(batch: DataFrame, root: str, name: str, version: int, earlier: list[int], group: Column,
+          derive: Callable[[DataFrame], DataFrame], id_col: str | None = None) -> None:
+    """Write ``batch`` as ``version`` on top of the versions ``earlier``.
+
+    ``group`` numbers the group of a row, from columns that ``derive`` keeps; groups that share a
+    number are derived together, which changes nothing.  With ``id_col``, a row replaces
+    those of earlier versions with its id, and the groups they belonged to are derived again."""
+    spark = batch.sparkSession
+    schema = batch.schema
+
+    def write(df: DataFrame, part: str) -> None:
+        df.write.mode("overwrite").parquet(f"{root}/{part}/{VERSION}={version}")
+
+    write(batch.withColumn(GROUP, group), "entries")
+    entries = _versions(spark, root, "entries", schema, [*earlier, version])
+    new = entries.filter(F.col(VERSION) == version)
+    touched = new.select(GROUP)
+    if id_col:
+        touched = entries.join(new.select(id_col).distinct(), id_col, "left_semi").select(GROUP)
+    write(touched.distinct(), "touched")
+    touched = _versions(spark, root, "touched", T.StructType(), [version]).select(GROUP)
+    rows = entries.join(touched, GROUP, "left_semi")
+    if id_col:
+        latest = (entries.select(id_col, VERSION).join(rows.select(id_col).distinct(), id_col, "left_semi")
+                  .groupBy(id_col).agg(F.max(VERSION).alias(VERSION)))
+        rows = rows.join(latest, [id_col, VERSION], "left_semi")
+    write(derive(rows.select(*schema.names)).withColumn(GROUP, group), "results")
+    write(spark.createDataFrame([(name,)], "batch string").coalesce(1), "log")
+
+
+def current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The result over all applied batches."""
+    numbers = sorted(applied(spark, root).values())
+    if not numbers:
+        return spark.createDataFrame([], schema)
+    latest = (_versions(spark, root, "touched", T.StructType(), numbers)
+              .groupBy(GROUP).agg(F.max(VERSION).alias(VERSION)))
+    results = _versions(spark, root, "results", schema, numbers)
+    return results.join(latest, [GROUP, VERSION], "left_semi").select(*schema.names)

@@ -1,100 +1,58 @@
-"""Emit each property sale once from a stream of recorded sales.
+"""Keep each property sale once from a stream of recorded sales.
 
 Two rows are the same sale when equal in parcel_id, sale_price, day of sale
-and legal_reference (null equals null).  A row is emitted unless an earlier
+and legal_reference (null equals null).  A row is kept unless an earlier
 row of the same sale (by recorded_at, then unique_id) was recorded at most
 ``horizon`` before it; re-entries later than that count as new sales.
 
-State per sale key is the latest recorded_at seen.  It expires through an
-event-time timeout once the watermark on recorded_at passes that time plus
-the horizon, because no later row can then be suppressed by it; state stays
-bounded by the sales recorded within one horizon.  Rows must arrive in
-recorded_at order across micro-batches (as an export split by recording
-time does); within a micro-batch any order gives the same result.
+Every micro-batch is added to a versioned table, and the sales it touches are
+decided again from all their entries.  So the result never depends on how rows
+are split into batches or in which order these arrive: a late row takes its
+place, and a later entry that came first gives way to it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
+from scrubjay.sources import versions
 from scrubjay.sources.tables import PROPERTY_SALES
 from scrubjay.streaming.common import read_stream, run_to_end
 
 OUTPUT_COLUMNS = ["unique_id", "parcel_id", "sale_date", "sale_price", "legal_reference",
                   "recorded_at", "property_address", "sold_as_vacant"]
-OUTPUT_SCHEMA = ("unique_id long, parcel_id string, sale_date timestamp_ntz, sale_price long, "
-                 "legal_reference string, recorded_at timestamp_ntz, property_address string, "
-                 "sold_as_vacant string")
-
-
-def _first_entries(horizon: dt.timedelta):
-    horizon_us = int(horizon.total_seconds() * 1_000_000)
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = list(batches)
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        rec = pdf["recorded_at"].to_numpy().astype("datetime64[us]").astype("int64")
-        last = state.get[0] if state.exists else None
-        if len(pdf) == 1:
-            r = int(rec[0])
-            emit = last is None or r - last > horizon_us
-            last = r if last is None else max(last, r)
-            out = pdf[OUTPUT_COLUMNS] if emit else None
-        else:
-            order = np.lexsort((pdf["unique_id"].to_numpy(), rec))
-            keep = np.zeros(len(pdf), dtype=bool)
-            for i in order:
-                r = int(rec[i])
-                keep[i] = last is None or r - last > horizon_us
-                last = r if last is None else max(last, r)
-            out = pdf.loc[keep, OUTPUT_COLUMNS]
-        state.update((last,))
-        state.setTimeoutTimestamp(last // 1000 + horizon_us // 1000 + 1)
-        if out is not None and len(out):
-            yield out
-
-    return step
-
-
-def dedupe_stream(stream: DataFrame, horizon: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
-    """The first entries of each sale from a stream of sales rows."""
-    keyed = (stream.select(*OUTPUT_COLUMNS)
-             .withColumn("__day", F.to_date("sale_date"))
-             .withColumn("__event", F.col("recorded_at").cast("timestamp"))
-             .withWatermark("__event", "0 seconds"))
-    return keyed.groupBy("parcel_id", "sale_price", "__day", "legal_reference").applyInPandasWithState(
-        _first_entries(horizon), OUTPUT_SCHEMA, "last long", "append",
-        GroupStateTimeout.EventTimeTimeout)
 
 
 def run_dedupe_job(spark: SparkSession, source: str, output: str, checkpoint: str,
                    horizon: dt.timedelta = dt.timedelta(days=30),
                    max_files_per_trigger: int | None = None) -> str:
-    """Stream ``source`` (Parquet files of raw sales) into ``output`` (Parquet,
-    appended through the file sink, whose commit log makes replays harmless)."""
+    """Stream ``source`` (Parquet files of raw sales) into the versioned table at ``output``,
+    which belongs to ``checkpoint``: a micro-batch that is replayed after a stop
+    replaces its own version.  Read the result with :func:`kept_sales`."""
+    sale = F.xxhash64("parcel_id", "sale_price", F.to_date("sale_date"), "legal_reference")
+
+    def merge(batch: DataFrame, number: int) -> None:
+        earlier = sorted(v for v in versions.applied(batch.sparkSession, output).values() if v < number)
+        versions.apply(batch.select(*OUTPUT_COLUMNS), output, str(number), number, earlier, sale,
+                       lambda rows: first_entries(rows, horizon))
+
     stream = read_stream(spark, source, PROPERTY_SALES, max_files_per_trigger)
-    writer = (dedupe_stream(stream, horizon).writeStream.format("parquet")
-              .option("path", output).option("checkpointLocation", checkpoint)
-              .outputMode("append"))
-    run_to_end(writer)
+    run_to_end(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
     return output
 
 
+def kept_sales(spark: SparkSession, output: str) -> DataFrame:
+    """The sales kept so far in the table that :func:`run_dedupe_job` maintains."""
+    return versions.current(spark, output, T.StructType([PROPERTY_SALES[c] for c in OUTPUT_COLUMNS]))
+
+
 def first_entries(df: DataFrame, horizon: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
-    """The same rule over a whole table at once (the result the stream converges
-    to): keep a row when the previous row of its sale, by (recorded_at,
+    """The rule over a whole table: keep a row when the previous row of its sale, by (recorded_at,
     unique_id), is absent or more than ``horizon`` earlier."""
-    from pyspark.sql import Window
     w = Window.partitionBy("parcel_id", "sale_price", F.to_date("sale_date"),
                            "legal_reference").orderBy("recorded_at", "unique_id")
     prev = F.lag("recorded_at").over(w)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from scrubjay.operators.merge import row_changes, upsert
 from scrubjay.plans import register_sync, sales_upsert
 from scrubjay.plans.property import clean_sales
-from scrubjay.sources.tables import read_table
+from scrubjay.sources.tables import PROPERTY_SALES, read_table
 from tests.oracle import assert_same_rows, duckdb_result
 
 
@@ -69,3 +71,31 @@ def test_sales_batches_in_any_split_give_full_clean(spark, data_root):
     sales_upsert.apply_sales_batch(spark, root, batches[1][1], batches[1][0], force=True)
     got = sales_upsert.cleaned_table(spark, root)
     assert_same_rows(got, clean_sales(raw, "max").toPandas())
+
+
+def test_sale_that_moves_to_another_parcel(spark, monkeypatch):
+    """Sales made up for the test: sale 1 moves from parcel a to b, and the batch that moves it is
+    first cut short before it is logged."""
+    day = dt.datetime(2020, 1, 1)
+
+    def sales(*rows):
+        made = spark.createDataFrame([(i, parcel, day, 100 + i) for i, parcel in rows],
+                                     "unique_id long, parcel_id string, sale_date timestamp_ntz, sale_price long")
+        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in PROPERTY_SALES if f.name not in made.columns]
+        return made.select("*", *empty).select(*PROPERTY_SALES.names)
+
+    root = tempfile.mkdtemp(prefix="run-")
+    sales_upsert.apply_sales_batch(spark, root, sales((1, "a"), (2, "c")), "first")
+    before = sales_upsert.cleaned_table(spark, root).toPandas()
+
+    def stop(rows, *_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(sales_upsert, "clean_sales", stop)
+        with pytest.raises(InterruptedError):
+            sales_upsert.apply_sales_batch(spark, root, sales((1, "b"), (3, "c")), "second")
+    assert_same_rows(sales_upsert.cleaned_table(spark, root), before)
+    sales_upsert.apply_sales_batch(spark, root, sales((1, "b"), (3, "c")), "second")
+    got = sales_upsert.cleaned_table(spark, root).select("unique_id", "parcel_id").collect()
+    assert sorted(map(tuple, got)) == [(1, "b"), (2, "c"), (3, "c")]

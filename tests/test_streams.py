@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -39,7 +40,23 @@ def test_dedupe_stream_batches_and_restart(spark, data_root):
     # A third run with nothing new must not add rows.
     sales_dedupe.run_dedupe_job(spark, feed, out, ck)
     expected = sales_dedupe.first_entries(read_table(spark, base, "property_sales")).toPandas()
-    assert_same_rows(spark.read.parquet(out).select(*sales_dedupe.OUTPUT_COLUMNS), expected)
+    assert_same_rows(sales_dedupe.kept_sales(spark, out), expected)
+
+
+def test_dedupe_stream_in_any_order(spark):
+    """Sales made up for the test, one file and one run each: three that share a recording time,
+    one that comes late, and two entries of one sale of which the later comes first."""
+    day = dt.datetime(2020, 1, 1)
+    entries = [(1, "a", 10), (2, "b", 10), (3, "c", 10), (4, "d", 2), (6, "e", 12), (5, "e", 11), (7, "e", 60)]
+    rows = [(uid, parcel, day, 100, "deed", day + dt.timedelta(days=days)) for uid, parcel, days in entries]
+    run = tempfile.mkdtemp(prefix="run-")
+    feed, out, ck = (os.path.join(run, name) for name in ("feed", "out", "ck"))
+    for row in rows:
+        made = spark.createDataFrame([row], "unique_id long, parcel_id string, sale_date timestamp_ntz, "
+                                     "sale_price long, legal_reference string, recorded_at timestamp_ntz")
+        made.write.mode("append").parquet(feed)
+        sales_dedupe.run_dedupe_job(spark, feed, out, ck)
+    assert sorted(r["unique_id"] for r in sales_dedupe.kept_sales(spark, out).collect()) == [1, 2, 3, 4, 5, 7]
 
 
 def test_daily_totals_stream_batches(spark, data_root):
