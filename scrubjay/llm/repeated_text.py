@@ -4,8 +4,9 @@ Every string of ``LENGTH`` bytes has an anchor: of the ``GRAM``-byte strings ins
 one with the smallest hash.  Equal strings have equal anchors, so neighbouring strings with
 one anchor travel together as a run, and only runs of one anchor need be compared.
 
-* Runs whose anchor occurs once hold nothing that is repeated.
-* If all runs of an anchor are equal, all their strings are repeated.
+* The only run of an anchor holds repeated strings only if the anchor stands at several places in
+  it, as in periodic text; otherwise it holds nothing that is repeated.
+* If several runs of an anchor are all equal, all their strings are repeated.
 * The others meet in tasks, which sort their suffixes in two stages: those smaller than the
   suffix after them are sorted directly, the rest follow from a scan of the buckets.
   Neighbours in that order with ``LENGTH`` bytes in common are repeated.
@@ -31,7 +32,7 @@ LONGEST_RUN = 256
 BYTES_AT_ONCE = 1 << 20
 #: Runs of one anchor that meet in a task; more are split, and every two parts meet.
 RUNS_PER_PART = 4096
-#: Size in bits of the maps by which tasks skip anchors that occur once (some pass by chance).
+#: Size in bits of the maps by which tasks skip anchors without repeats (some pass by chance).
 MAP_BITS = 1 << 26
 BASE = 0x9E3779B97F4A7C15
 OF_BYTE = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
@@ -56,10 +57,11 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """anchor, content hash, start and number of starts of each run in texts laid end to end."""
+    """anchor, content hash, start and number of starts of each run in texts laid end to end, and
+    whether some of its strings may be equal."""
     n = len(data) - LENGTH + 1
     if n <= 0:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.int64))
+        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.int64, bool))
     hashes = _gram_hashes(data)
     least, width, window = hashes, 1, LENGTH - GRAM + 1
     while width * 2 <= window:
@@ -82,7 +84,9 @@ def runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     content = hashes[last] + size.astype(np.uint64)
     for offset in range(0, LONGEST_RUN + LENGTH, GRAM):
         content = content * np.uint64(BASE) + hashes[np.minimum(start + offset, last)]
-    return least[start].astype(np.int64), content.astype(np.int64), start, size
+    # A string that begins with the anchor is the last of its run, unless the anchor comes again.
+    begun = np.append(0, np.cumsum(hashes[:n] == least))
+    return least[start].astype(np.int64), content.astype(np.int64), start, size, begun[start + size - 1] > begun[start]
 
 
 def suffix_order(data: np.ndarray) -> np.ndarray:
@@ -181,8 +185,8 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, data, ends in _texts(batch):
-            anchor, content, *_ = runs(data, ends)
-            yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content)], ["anchor", "content"])
+            anchor, content, _, _, inner = runs(data, ends)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(content), pa.array(inner)], ["anchor", "content", "inner"])
 
 
 def _bit_map(anchors: DataFrame) -> np.ndarray:
@@ -203,16 +207,17 @@ def _is_set(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """key1, key2, start and end of byte ranges that are repeated; ``texts`` has the two keys
     and text (binary).  Ranges of one text may overlap."""
-    found = texts.select("text").mapInArrow(_anchors, "anchor long, content long")
-    counts = settled(found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("x"), F.max("content").alias("y"))
-                     .filter("n > 1").select("anchor", "n", (F.col("x") == F.col("y")).alias("equal")))
+    found = texts.select("text").mapInArrow(_anchors, "anchor long, content long, inner boolean")
+    counts = settled(found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("x"), F.max("content").alias("y"),
+                                                 F.max("inner").alias("inner"))
+                     .filter("n > 1 or inner").select("anchor", "n", F.expr("n > 1 and x = y").alias("equal")))
     again, mixed = _bit_map(counts), _bit_map(counts.filter("not equal"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = [batch.column(k).to_numpy() for k in ("key1", "key2")]
             for first, data, ends in _texts(batch):
-                anchor, _, start, size = runs(data, ends)
+                anchor, _, start, size, _ = runs(data, ends)
                 some = _is_set(again, anchor)
                 anchor, start, size = anchor[some], start[some], size[some]
                 row = np.searchsorted(ends, start, "right")

@@ -30,11 +30,12 @@ def corpus():
     draw = random.Random(8)
     line = lambda n: "".join(draw.choice("abcdé \0") for _ in range(n))
     shared = [line(n) for n in (199, 200, 201, 260, 400, 900)]
-    texts = [None, "", line(150), "a" * 1000, "ab" * 700, "x" + "ab" * 100, line(5000)]
+    texts = [None, "", line(150), "a" * 1000, "ab" * 700, "x" + "ab" * 100, line(5000),
+             "-" * 300, "+--" * 90, (line(90) + "|") * 4, (line(140) + "|") * 3]
     for _ in range(120):
         texts.append("".join(draw.choice([line(draw.randrange(80)), draw.choice(shared), draw.choice(shared)[:draw.randrange(900)],
                                           draw.choice(shared)[draw.randrange(200):]]) for _ in range(draw.randrange(6))))
-    return texts + texts[10:20]
+    return texts + texts[14:24]
 
 
 def test_equals_brute_force(spark):
