@@ -23,9 +23,9 @@ SENTENCE_END = re.compile(r"[.!?\n]+")
 WORD_CHARACTERS = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that count beside whole words.
 BEGINNINGS = (5, 6, 7)
-#: Words and beginnings in the model, and labelled documents that its weights are fitted to.
-VOCABULARY = 2000
+#: Labelled documents that the weights are fitted to, and those beside them for each word that is rare there.
 FITTED_DOCUMENTS = 20_000
+FITTED_PER_WORD = 50
 LEAST_DOCUMENTS = 3
 #: In standard deviations of a word's toxic documents, were labels spread evenly.
 LEAST_SURPRISE = 4.0
@@ -58,7 +58,9 @@ class Model:
     def fit(self, texts: list[tuple[int, list]], toxic: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> None:
         """Gradient ascent (Adam) on the documents' log-likelihood.
 
-        A sentence without known words counts as harmless, so only the others matter."""
+        A sentence without known words counts as harmless, so only the others matter.
+        Beyond FITTED_DOCUMENTS the penalty stays as it is, so that it doesn't outweigh rare words."""
+        penalty *= min(1.0, FITTED_DOCUMENTS / max(len(texts), 1))
         bags = [(d, words) for d, (_, known) in enumerate(texts) for _, words in known]
         doc = np.array([d for d, _ in bags], int)
         bag = np.repeat(np.arange(len(bags)), [len(w) for _, w in bags])
@@ -87,12 +89,13 @@ class Model:
 
 
 def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", row_id: str = "doc_id",
-          vocabulary: int = VOCABULARY, fitted: int = FITTED_DOCUMENTS) -> Model:
+          fitted: int = FITTED_DOCUMENTS) -> Model:
     """A model from rows with a text and a label of 0 or 1; rows with a null label are left out.
 
-    All rows count for choosing the words, by how unevenly the labels share the documents
-    that hold them.  The weights are fitted to at most ``fitted`` documents, chosen by
-    a hash of their id.  Without labels of both kinds, every text scores near 0.
+    All rows count for choosing the words: every one whose documents the labels share unevenly
+    enough is in the model.  The weights are fitted to about ``fitted`` documents, chosen by a
+    hash of their id, and to more of those with words that are rare: about FITTED_PER_WORD for
+    each word, or all it has.  Without labels of both kinds, every text scores near 0.
     """
     rows = labelled.filter(F.col(toxic).isin(0, 1)).select(
         text_or_empty(text).alias("text"), F.col(toxic).cast("int").alias("toxic"),
@@ -108,17 +111,23 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", row_id:
               .agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).filter(F.col("n") >= LEAST_DOCUMENTS))
     rate = n_toxic / n
     surprise = F.abs(F.col("t") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
-    chosen = counts.filter(surprise >= LEAST_SURPRISE).orderBy(F.desc(surprise), "word").limit(vocabulary)
-    model = Model([r.word for r in chosen.select("word").collect()])
+    chosen = counts.filter(surprise >= LEAST_SURPRISE).select("word", "n").toArrow().sort_by("word")
+    model = Model(chosen.column("word").to_pylist())
+    share = min(1.0, 0.97 * fitted / n)
+    shares = np.maximum(share, FITTED_PER_WORD / np.maximum(chosen.column("n").to_numpy(), 1)).tolist()
 
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [model.sentences(t.as_py())[1] for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(
-                [[words for _, words in one] for one in known], pa.list_(pa.list_(pa.int32())))], ["toxic", "bags"])
-
-    part = F.pmod("draw", F.lit(1 << 30)) < int(min(1.0, 0.97 * fitted / n) * (1 << 30))
-    sample = rows.filter(part).mapInArrow(bags, "toxic int, bags array<array<int>>").toArrow()
+            kept = []
+            for text, toxic, draw in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic", "draw"))):
+                known = [words for _, words in model.sentences(text)[1]]
+                if draw < max((shares[i] for words in known for i in words), default=share):
+                    kept.append((toxic, known))
+            yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in kept], pa.int32()), pa.array(
+                [k[1] for k in kept], pa.list_(pa.list_(pa.int32())))], ["toxic", "bags"])
+
+    drawn = rows.withColumn("draw", F.pmod("draw", F.lit(1 << 30)) / (1 << 30))
+    sample = drawn.mapInArrow(bags, "toxic int, bags array<array<int>>").toArrow()
     labels = sample.column("toxic").to_numpy()
     model.fit([(0, list(enumerate(b))) for b in sample.column("bags").to_pylist()], labels)
     return model

@@ -34,6 +34,20 @@ def test_finds_toxic_documents_and_their_sentences(spark):
     assert got[None].toxicity < 0.1
 
 
+def test_rare_toxic_words_beside_many_common_ones(spark):
+    draw = random.Random(3)
+    topics = ["".join(draw.choices("abcdefghijklmnop", k=9)) for _ in range(700)]
+    rows = []
+    for i in range(4000):
+        rare = i < 20
+        toxic = rare or i % 4 == 0
+        lines = [w for w in topics if draw.random() < (0.4 if toxic and not rare else 0.2)]
+        rows.append((i, " ".join(lines) + (". zqslur" if rare else ". badword" if toxic else ""), int(toxic)))
+    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), fitted=1000)
+    assert model.score("so zqslur it is")[0] >= toxicity.THRESHOLD
+    assert model.score("so it is")[0] < 0.1
+
+
 def test_documents_and_missing_labels(spark, sf001, odd_dir):
     rows = toxicity.document_toxicity(spark, sf001).toPandas()
     labels = spark.read.parquet(f"{sf001}/labels.parquet").toPandas()
