@@ -4,8 +4,9 @@ The most frequent words are classes of their own; all other words share one clas
 which a word is as likely as it is frequent, and unseen words together are as likely as
 words that occurred once.  The next class depends on the two before it: each of them adds
 its vector to a prediction, whose product with a class's vector, plus a bias, is the
-class's score.  Training tells real next classes from drawn ones (noise-contrastive
-estimation), so it needs no sums over classes.  For scoring, the sums over all classes are
+class's score.  Training runs over the counts of three classes in a row in all documents.  It
+tells real next classes from drawn ones (noise-contrastive estimation), so it needs no sums over
+classes.  For scoring, the sums over all classes are
 computed once for every pair of preceding classes, by products of matrices.
 """
 
@@ -27,8 +28,6 @@ END, OTHER = 0, 1
 CLASSES, WIDTH = 512, 24
 #: Words whose counts every task holds; counts of the others are joined.
 FREQUENT = 50_000
-#: Documents that the vectors are fitted to; all counts cover every training document.
-FITTED_DOCUMENTS = 5_000
 NOISE, BATCH, PASSES = 256, 4096, 3
 
 
@@ -58,6 +57,25 @@ def preceding(classes: np.ndarray) -> np.ndarray:
     return before[:-2] * CLASSES + before[1:-1]
 
 
+def class_counts(docs: DataFrame, class_of: dict[bytes, int]) -> DataFrame:
+    """key and n: how often each class follows two others in all texts, as one number below CLASSES ** 3."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.empty(0, np.int32)]
+            for text in batch.column("text"):
+                words = tokens(text.as_py())
+                classes = np.fromiter(map(class_of.get, words, repeat(OTHER)), np.int32, len(words))
+                found.append((preceding(classes) * CLASSES + classes).astype(np.int32))
+            keys = np.sort(np.concatenate(found))
+            first = np.flatnonzero(np.diff(keys, prepend=-1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[first]), pa.array(np.diff(first, append=len(keys)), pa.int64())], ["key", "n"])
+
+    rows = docs.select(text_or_empty().cast("binary").alias("text"))
+    return rows.mapInArrow(count, "key int, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
 class LogBilinear:
     """Vectors of the classes, by their place before the next word, and as the next word."""
 
@@ -67,23 +85,29 @@ class LogBilinear:
         self.parts = {name: draw.normal(0, 0.1, (CLASSES, WIDTH)).astype(np.float32) for name in ("second", "first", "next")}
         self.parts["bias"] = np.log(self.noise).astype(np.float32)
 
-    def fit(self, context: np.ndarray, target: np.ndarray, seed: int = 4) -> None:
+    def fit(self, key: np.ndarray, n: np.ndarray, seed: int = 4) -> None:
+        """Fits the vectors to all keys of ``class_counts``, each with the weight of its count.
+
+        Keys above the mean count are spread over several batches."""
         draw = np.random.default_rng(seed)
+        parts = np.ceil(n / n.mean()).astype(np.int64)
+        key, weight = np.repeat(key, parts), np.repeat((n / parts).astype(np.float32), parts)
+        weight /= weight.mean()
         mean = {k: np.zeros_like(v) for k, v in self.parts.items()}
         square = {k: np.zeros_like(v) for k, v in self.parts.items()}
         log_noise, steps = np.log(self.noise * NOISE).astype(np.float32), 0
-        total = PASSES * -(-len(target) // BATCH)
+        total = PASSES * -(-len(key) // BATCH)
         for _ in range(PASSES):
-            order = draw.permutation(len(target))
+            order = draw.permutation(len(key))
             for start in range(0, len(order), BATCH):
                 at = order[start:start + BATCH]
-                one, two, word = context[at] // CLASSES, context[at] % CLASSES, target[at]
+                one, two, word = key[at] // CLASSES ** 2, key[at] // CLASSES % CLASSES, key[at] % CLASSES
                 drawn = draw.choice(CLASSES, NOISE, p=self.noise)
                 p = self.parts
                 guess = p["second"][one] + p["first"][two]
                 real = 1 / (1 + np.exp(-((guess * p["next"][word]).sum(1) + p["bias"][word] - log_noise[word])))
                 false = 1 / (1 + np.exp(-(guess @ p["next"][drawn].T + p["bias"][drawn] - log_noise[drawn])))
-                up = (1 - real)[:, None]
+                up, false = (weight[at] * (1 - real))[:, None], weight[at][:, None] * false
                 slope = {k: np.zeros_like(v) for k, v in p.items()}
                 change = up * p["next"][word] - false @ p["next"][drawn]
                 np.add.at(slope["second"], one, change)
@@ -152,18 +176,11 @@ def train(docs: DataFrame) -> Model:
     others, once = n - int(own.sum()), once - int((own == 1).sum())
     frequency[OTHER] += others
 
-    def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_class_of(_places(tokens(t.as_py()), place)) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([pa.array([x.astype(np.int16) for x in found], pa.list_(pa.int16()))], ["classes"])
-
-    share = min(1.0, 0.97 * FITTED_DOCUMENTS / max(ends, 1))
-    sample = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(1 << 30)) < int(share * (1 << 30)))
-    texts = sample.select(text_or_empty().cast("binary").alias("text")).mapInArrow(classes, "classes array<smallint>").toArrow()
+    class_of = dict(zip(place, _class_of(np.arange(len(own))).tolist()))
+    follow = class_counts(docs, class_of).toArrow().sort_by("key")
     model = LogBilinear(frequency)
-    found = [np.array(x.values.slice(0), np.int64) for x in texts.column("classes") if len(x)]
-    if found:
-        model.fit(np.concatenate(list(map(preceding, found))), np.concatenate(found))
+    if len(follow):
+        model.fit(follow.column("key").to_numpy(), follow.column("n").to_numpy())
     model.normalise()
     return Model(place, count, counts, n, v, others, (once + 1) / (others + 2), model)
 

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scrubjay.llm import language_model as lm
 
@@ -43,6 +44,18 @@ def test_probabilities_add_up(spark):
     assert sum(shared) == model.others > 0 and len(counts) == model.words
 
 
+def test_learns_word_order_from_all_documents(spark):
+    # The documents in which south follows north have high hashes, so a sample by hash lacks them.
+    high = F.pmod(F.xxhash64("id", F.lit(9)), F.lit(1 << 30)) > (1 << 29)
+    ordered = spark.range(2000).filter(high).limit(300).select(F.col("id").alias("doc_id"), F.lit("north south " * 20).alias("text"))
+    others = spark.range(2000, 12000).selectExpr(
+        "id as doc_id", "concat_ws(' ', transform(sequence(1, 9), i -> concat('w', abs(hash(id, i)) % 50))) as text")
+    model = lm.train(ordered.union(others))
+    north, south = lm._class_of(np.array([model.place[b"north"], model.place[b"south"]]))
+    after = lambda c: 10 ** model.classes.log10(np.array([south, north, c]))[2]
+    assert after(south) > 0.5 and after(south) > 5 * after(north)  # each is 5 % of all words
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (1, None), (None, "A a"), (2, "a" * 100_000)], "doc_id long, text string")
     got = lm.scored(docs, lm.train(docs)).collect()
