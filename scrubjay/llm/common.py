@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubjay.session import work_root
@@ -36,3 +37,29 @@ def spare_name(taken: Iterable[str], wanted: str) -> str:
     while wanted.lower() in lowered:
         wanted += "_"
     return wanted
+
+def lowered(text: Column) -> Column:
+    """``text`` with its letters A-Z in lower case and all others as they are."""
+    plain = F.octet_length(text) == F.length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
+def numbered(df: DataFrame, groups: list[str], order: list[Column]) -> DataFrame:
+    """``df`` with ``place``, gapless from 0 in each group in the given order, and ``rows``, the group's size.
+
+    Rows are dealt to tasks by ranges of that order, so one large group is spread over many.
+    Nulls are a group of their own.  Rows that tie get different places.
+    """
+    inside = (1 << 33) - 1
+    ranged = settled(df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+                     .withColumn("_at", F.monotonically_increasing_id())).withColumn("_part", F.shiftright("_at", 33))
+    # One row for each task.
+    parts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
+    parts = parts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
+    placed = ranged.join(F.broadcast(parts), "_part").withColumn(
+        "_at", F.col("_before") + F.col("_at").bitwiseAND(F.lit(inside))).drop("_part", "_before")
+    sizes = placed.groupBy(*[F.col(g).alias(f"_{g}") for g in groups]).agg(
+        F.min("_at").alias("_first"), F.count("*").alias("rows"))
+    same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups] or F.lit(True)
+    return placed.join(sizes, same).withColumn("place", F.col("_at") - F.col("_first")).select(
+        *df.columns, "place", "rows")
