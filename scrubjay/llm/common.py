@@ -47,19 +47,26 @@ def lowered(text: Column) -> Column:
 def numbered(df: DataFrame, groups: list[str], order: list[Column]) -> DataFrame:
     """``df`` with ``place``, gapless from 0 in each group in the given order, and ``rows``, the group's size.
 
-    Rows are dealt to tasks by ranges of that order, so one large group is spread over many.
-    Nulls are a group of their own.  Rows that tie get different places.
+    With groups, ``turn`` is the group's own place among all ``turns`` groups, null first.  Rows
+    are dealt to tasks by ranges of groups and order, so one large group is spread over many.
+    Rows that tie get different places.
     """
-    inside = (1 << 33) - 1
     ranged = settled(df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
                      .withColumn("_at", F.monotonically_increasing_id())).withColumn("_part", F.shiftright("_at", 33))
-    # One row for each task.
-    parts = ranged.groupBy("_part").agg(F.count("*").alias("_n"))
-    parts = parts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before"))
-    placed = ranged.join(F.broadcast(parts), "_part").withColumn(
-        "_at", F.col("_before") + F.col("_at").bitwiseAND(F.lit(inside))).drop("_part", "_before")
-    sizes = placed.groupBy(*[F.col(g).alias(f"_{g}") for g in groups]).agg(
-        F.min("_at").alias("_first"), F.count("*").alias("rows"))
-    same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups] or F.lit(True)
-    return placed.join(sizes, same).withColumn("place", F.col("_at") - F.col("_first")).select(
-        *df.columns, "place", "rows")
+    names = {g: f"_{g}" for g in groups}
+    # Spots: what a task holds of a group.  There are about as many as tasks and groups together.
+    spots = ranged.groupBy(F.col("_part").alias("_spot"), *[F.col(g).alias(n) for g, n in names.items()]).agg(
+        F.min("_at").alias("_low"), F.count("*").alias("_n"))
+    parts = spots.groupBy("_spot").agg(F.min("_low").alias("_base"), F.sum("_n").alias("_n"))
+    parts = parts.select("_spot", "_base", (F.sum("_n").over(Window.orderBy("_spot")) - F.col("_n")).alias("_before"))
+    spots = spots.join(F.broadcast(parts), "_spot").withColumn("_start", F.col("_before") + F.col("_low") - F.col("_base"))
+    sizes = spots.groupBy(*[F.col(n).alias(f"_{n}") for n in names.values()]).agg(
+        F.min("_start").alias("_first"), F.sum("_n").alias("rows"))
+    if groups:
+        kept = sizes.withColumnsRenamed({"_first": "_group_first", "rows": "_group_rows"})
+        sizes = numbered(kept, [], [F.col(f"_{n}") for n in names.values()]).withColumnsRenamed(
+            {"place": "turn", "rows": "turns", "_group_first": "_first", "_group_rows": "rows"})
+    spots = spots.join(sizes, [F.col(n).eqNullSafe(F.col(f"_{n}")) for n in names.values()] or F.lit(True))
+    same = [F.col("_part") == F.col("_spot"), *[F.col(g).eqNullSafe(F.col(n)) for g, n in names.items()]]
+    return ranged.join(spots, same).withColumn("place", F.col("_start") - F.col("_first") + F.col("_at") - F.col("_low")).select(
+        *df.columns, "place", "rows", *(["turn", "turns"] if groups else []))

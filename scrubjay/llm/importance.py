@@ -117,13 +117,13 @@ def resampled(docs: DataFrame, target: DataFrame, percent: int = 10, least_words
     drawn each for itself.  Without a target text, features that are rare in ``docs`` count more.
     """
     rows = settled(features(docs, longest, buckets))
-    wanted = features(target.select(F.lit(0).alias("doc_id"), "text"), longest, buckets)
-    gain = gains(bucket_counts(rows, buckets), bucket_counts(wanted, buckets))
+    liked = features(target.select(F.lit(0).alias("doc_id"), "text"), longest, buckets)
+    gain = gains(bucket_counts(rows, buckets), bucket_counts(liked, buckets))
     scored = weighted(rows, gain).withColumn("score", F.col("weight") + gumbel_noise(F.col("doc_id"), seed))
-    scored = scored.withColumn("long", F.col("n_words") >= least_words)
-    order = [F.desc("score"), F.col("doc_id").asc_nulls_last(), F.col("weight"), F.col("n_features")]
-    placed = numbered(scored, ["long"], order)
-    drawn = F.col("long") & (F.col("place") < F.floor(F.col("rows") * percent / 100))
+    long = F.col("n_words") >= least_words
+    wanted = rows.filter(long).count() * percent // 100
+    order = [F.desc(long), F.desc("score"), F.col("doc_id").asc_nulls_last(), F.col("weight"), F.col("n_features")]
+    placed, drawn = numbered(scored, [], order), F.col("place") < wanted
     return placed.select("doc_id", "n_features", "weight", "score", F.when(drawn, F.col("place") + 1).alias("rank"))
 
 

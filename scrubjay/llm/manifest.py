@@ -47,11 +47,9 @@ def with_paths(leaves: DataFrame, group: str, order: list[Column]) -> DataFrame:
     Each group has a tree of its own, in the given order of its leaves; the groups' roots, in
     order of their names (null first), are the leaves of the tree above them.
     """
-    placed = numbered(leaves, [group], order).withColumn("_below", _digits(F.col("place"), F.col("rows")))
-    groups = numbered(placed.select(F.col(group).alias("_group")).distinct(), [], [F.col("_group")])
-    groups = groups.select("_group", _digits(F.col("place"), F.col("rows")).alias("_above"))
-    return placed.join(groups, F.col(group).eqNullSafe(F.col("_group"))).select(
-        *leaves.columns, F.concat("_above", "_below").alias("path"), F.length("_below").alias("depth"))
+    below = _digits(F.col("place"), F.col("rows"))
+    return numbered(leaves, [group], order).select(
+        *leaves.columns, F.concat(_digits(F.col("turn"), F.col("turns")), below).alias("path"), F.length(below).alias("depth"))
 
 
 def build(leaves: DataFrame) -> tuple[DataFrame, str | None]:
