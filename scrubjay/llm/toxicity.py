@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,9 @@ BEGINNINGS = (5, 6, 7)
 FITTED_DOCUMENTS = 20_000
 FITTED_PER_WORD = 50
 LEAST_DOCUMENTS = 3
-#: In standard deviations of a word's toxic documents, were labels spread evenly.
-LEAST_SURPRISE = 4.0
+#: A word tells if it at least doubles or halves the odds of a toxic label, beyond doubt: its toxic documents
+#: lie so many standard deviations outside what these odds give.  So common words of little effect stay out at any size.
+LEAST_ODDS, LEAST_SURPRISE = 2.0, 4.0
 THRESHOLD = 0.3
 
 
@@ -55,16 +57,16 @@ class Model:
                 known.append((i, sorted(words)))
         return len(parts), known
 
-    def fit(self, texts: list[tuple[int, list]], toxic: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> None:
+    def fit(self, texts: pa.ListArray, toxic: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> None:
         """Gradient ascent (Adam) on the documents' log-likelihood.
 
-        A sentence without known words counts as harmless, so only the others matter.
+        ``texts`` has the known words of each sentence of each document.  A sentence without
+        known words counts as harmless, so only the others matter.
         Beyond FITTED_DOCUMENTS the penalty stays as it is, so that it doesn't outweigh rare words."""
         penalty *= min(1.0, FITTED_DOCUMENTS / max(len(texts), 1))
-        bags = [(d, words) for d, (_, known) in enumerate(texts) for _, words in known]
-        doc = np.array([d for d, _ in bags], int)
-        bag = np.repeat(np.arange(len(bags)), [len(w) for _, w in bags])
-        word = np.array([i for _, words in bags for i in words], int)
+        bags = texts.flatten()
+        doc, bag = (np.repeat(np.arange(len(x), dtype=np.int32), pc.list_value_length(x).to_numpy()) for x in (texts, bags))
+        word = bags.flatten().to_numpy()
         base = 1 / (1 + np.exp(-self.bias))
         mean, square = np.zeros(len(self.weight)), np.zeros(len(self.weight))
         for t in range(1, rounds + 1):
@@ -88,30 +90,33 @@ class Model:
         return float(-np.expm1(harmless)), worst
 
 
-def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", row_id: str = "doc_id",
+def train(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", row_id: str = "doc_id",
           fitted: int = FITTED_DOCUMENTS) -> Model:
-    """A model from rows with a text and a label of 0 or 1; rows with a null label are left out.
+    """A model from texts and their labels of 0 or 1; rows with a null id or label are left out.
 
-    All rows count for choosing the words: every one whose documents the labels share unevenly
-    enough is in the model.  The weights are fitted to about ``fitted`` documents, chosen by a
-    hash of their id, and to more of those with words that are rare: about FITTED_PER_WORD for
-    each word, or all it has.  Without labels of both kinds, every text scores near 0.
+    All labelled rows count for choosing the words, and every one that tells is in the model.  The weights are fitted to about ``fitted`` documents, chosen
+    by a hash of their id, and to more of those with words that are rare: about FITTED_PER_WORD
+    for each word, or all it has.  Without labels of both kinds, every text scores near 0.
     """
-    rows = labelled.filter(F.col(toxic).isin(0, 1)).select(
-        text_or_empty(text).alias("text"), F.col(toxic).cast("int").alias("toxic"),
-        F.xxhash64(row_id, F.lit(5)).alias("draw"))
-    n, n_toxic = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    docs = docs.select(F.col(row_id).alias("id"), text_or_empty(text).alias("text"))
+    # Always a merge join: the table of labels grows with the documents.
+    labels = labels.filter(F.col(toxic).isin(0, 1)).select(
+        F.col(row_id).alias("id"), F.col(toxic).cast("int").alias("toxic")).hint("merge")
+    n, n_toxic = docs.select("id").join(labels, "id").agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if n_toxic in (0, n):
         return Model([])
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)[^\W\d_]+"), F.lit(0)))
     begun = [F.transform(F.filter("words", lambda w: F.length(w) >= n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
              for n in BEGINNINGS]
-    rows_words = rows.select("toxic", words.alias("words"))
+    # Only a document's distinct words travel to its label, as one text.
+    rows_words = docs.select("id", F.array_join(words, " ").alias("words")).join(labels, "id").select(
+        "toxic", F.split("words", " ").alias("words"))
     counts = (rows_words.select("toxic", F.explode(F.array_distinct(F.concat("words", *begun))).alias("word")).groupBy("word")
-              .agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).filter(F.col("n") >= LEAST_DOCUMENTS))
-    rate = n_toxic / n
-    surprise = F.abs(F.col("t") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
-    chosen = counts.filter(surprise >= LEAST_SURPRISE).select("word", "n").toArrow().sort_by("word")
+              .agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).filter((F.col("n") >= LEAST_DOCUMENTS) & (F.col("word") != "")))
+    odds = n_toxic / (n - n_toxic)
+    low, high = (x / (1 + x) for x in (odds / LEAST_ODDS, odds * LEAST_ODDS))
+    above, below = ((F.col("t") - F.col("n") * p) / F.sqrt(F.col("n") * p * (1 - p)) for p in (high, low))
+    chosen = counts.filter((above >= LEAST_SURPRISE) | (below <= -LEAST_SURPRISE)).select("word", "n").toArrow().sort_by("word")
     model = Model(chosen.column("word").to_pylist())
     share = min(1.0, 0.97 * fitted / n)
     shares = np.maximum(share, FITTED_PER_WORD / np.maximum(chosen.column("n").to_numpy(), 1)).tolist()
@@ -119,17 +124,17 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic", row_id:
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
-            for text, toxic, draw in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic", "draw"))):
+            for id_, text, draw in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "draw"))):
                 known = [words for _, words in model.sentences(text)[1]]
                 if draw < max((shares[i] for words in known for i in words), default=share):
-                    kept.append((toxic, known))
-            yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in kept], pa.int32()), pa.array(
-                [k[1] for k in kept], pa.list_(pa.list_(pa.int32())))], ["toxic", "bags"])
-
-    drawn = rows.withColumn("draw", F.pmod("draw", F.lit(1 << 30)) / (1 << 30))
-    sample = drawn.mapInArrow(bags, "toxic int, bags array<array<int>>").toArrow()
-    labels = sample.column("toxic").to_numpy()
-    model.fit([(0, list(enumerate(b))) for b in sample.column("bags").to_pylist()], labels)
+                    kept.append((id_, known))
+            yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in kept], batch.column("id").type), pa.array(
+                [k[1] for k in kept], pa.list_(pa.list_(pa.int32())))], ["id", "bags"])
+
+    drawn = docs.withColumn("draw", F.pmod(F.xxhash64("id", F.lit(5)), F.lit(1 << 30)) / (1 << 30))
+    kept = drawn.mapInArrow(bags, f"id {docs.schema['id'].dataType.simpleString()}, bags array<array<int>>")
+    sample = kept.join(labels, "id").select("toxic", "bags").toArrow()
+    model.fit(sample.column("bags").combine_chunks(), sample.column("toxic").to_numpy())
     return model
 
 
@@ -155,9 +160,8 @@ def held_out() -> Column:
 
 def document_model(docs: DataFrame, base_dir: str) -> Model:
     """The model learned from the labels of ``docs`` that aren't held out."""
-    labels = docs.sparkSession.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    labels = labels.filter(~held_out() & F.col("toxic").isNotNull())
-    return train(docs.select("doc_id", "text").filter(~held_out()).join(labels, "doc_id"))
+    labels = docs.sparkSession.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet")
+    return train(docs.filter(~held_out()), labels.filter(~held_out()))
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

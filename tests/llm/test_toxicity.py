@@ -23,7 +23,7 @@ def texts(n, seed):
 def test_finds_toxic_documents_and_their_sentences(spark):
     labelled = spark.createDataFrame([r[:3] for r in texts(800, 1)] + [(None, None, 0), (1, "", None)],
                                      "doc_id long, text string, toxic int")
-    model = toxicity.train(labelled)
+    model = toxicity.train(labelled, labelled)
     held = texts(400, 2)
     docs = spark.createDataFrame([r[:2] for r in held] + [(None, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in toxicity.scored(docs, model).collect()}
@@ -43,7 +43,8 @@ def test_rare_toxic_words_beside_many_common_ones(spark):
         toxic = rare or i % 4 == 0
         lines = [w for w in topics if draw.random() < (0.4 if toxic and not rare else 0.2)]
         rows.append((i, " ".join(lines) + (". zqslur" if rare else ". badword" if toxic else ""), int(toxic)))
-    model = toxicity.train(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), fitted=1000)
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled, labelled, fitted=1000)
     assert model.score("so zqslur it is")[0] >= toxicity.THRESHOLD
     assert model.score("so it is")[0] < 0.1
 
@@ -55,4 +56,4 @@ def test_documents_and_missing_labels(spark, sf001, odd_dir):
     assert (held.predicted == held.toxic).mean() > 0.93
     assert toxicity.document_toxicity(spark, odd_dir).count() == spark.read.parquet(f"{odd_dir}/documents.parquet").count()
     empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
-    assert toxicity.scored(empty, toxicity.train(empty)).count() == 0
+    assert toxicity.scored(empty, toxicity.train(empty, empty)).count() == 0
