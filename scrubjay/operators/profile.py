@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scrubjay.operators.ranking import running_totals
+
 BINS = 1024
 FETCH_LIMIT = 20000
 
@@ -202,3 +204,19 @@ def grouped_summary(df: DataFrame, key: str, value: str,
                           [T.StructField(n, T.DoubleType()) for n in names[:-1]] +
                           [T.StructField(names[-1], T.LongType())])
     return spark.createDataFrame(rows, schema)
+
+
+def group_medians(df: DataFrame, group: str, value: str) -> DataFrame:
+    """(group, median): the exact median of ``value`` in each group, the mean of the middle two where
+    their number is even; nulls don't count.
+
+    Values are ranked across tasks, so a group may be larger than a task.  A ``group`` that is a
+    struct may hold nulls."""
+    counts = df.filter(F.col(value).isNotNull()).groupBy(group, value).agg(F.count("*").alias("__n"))
+    ranked = running_totals(counts, [group], value, ["__n"])
+    totals = counts.groupBy(F.col(group).alias("__group")).agg(F.sum("__n").alias("__all"))
+    up_to = F.col("cum___n")
+    return (ranked.join(totals, F.col(group) == F.col("__group")).groupBy(group).agg(
+        F.min(F.when(up_to * 2 >= F.col("__all"), F.col(value))).alias("__low"),
+        F.min(F.when(up_to * 2 > F.col("__all"), F.col(value))).alias("__high"))
+        .select(group, ((F.col("__low") + F.col("__high")) / 2).alias("median")))

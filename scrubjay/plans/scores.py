@@ -6,10 +6,15 @@ repeated rows count each time and label 1 is the positive class.
 
 from __future__ import annotations
 
+import math
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from scrubjay.operators import metrics, profile
+from scrubjay.operators.ranking import running_totals
 from scrubjay.sources.tables import read_table
 
 DEFAULT_THRESHOLD = 0.119
@@ -205,3 +210,85 @@ SELECT s.model, count(*) AS rows, a.auc,
          AS accuracy
 FROM s JOIN a ON s.model = a.model GROUP BY s.model, a.auc
 """
+
+
+def _both_scored(rows: DataFrame) -> DataFrame:
+    """pair, label, score_a and score_b of everyone whom two models scored, for each two models."""
+    each = metrics.labelled(rows).groupBy("model", "row_id").agg(
+        F.min_by(F.struct("score", "label"), "score_id").alias("s"))
+    a, b = (each.select("row_id", F.col("model").alias(f"model_{x}"), F.col("s.score").alias(f"score_{x}"),
+                        F.col("s.label").alias(f"label_{x}")) for x in "ab")
+    return a.join(b, "row_id").filter("model_a < model_b").select(
+        F.struct("model_a", "model_b").alias("pair"), "row_id", F.col("label_a").alias("label"), "score_a", "score_b")
+
+
+@F.pandas_udf(DoubleType())
+def _two_sided(z: pd.Series) -> pd.Series:
+    """Chance of a standard normal value at least as far from 0."""
+    return z.map(lambda x: math.erfc(abs(x) / math.sqrt(2)), na_action="ignore")
+
+
+def model_auc_difference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether two models' AUCs on the same people differ by more than chance (DeLong's test).
+
+    A person's placement under a model is the share of the other class that the model puts
+    on the right side; its mean is the AUC, and its spread between people gives the error."""
+    people = _both_scored(read_table(spark, base_dir, "model_scores"))
+    for x in "ab":
+        counts = metrics.score_counts(people, "pair", f"score_{x}")
+        places = running_totals(counts, ["pair"], "score", ["pos", "neg"])
+        totals = metrics.class_totals(counts, "pair").withColumnRenamed("pair", "of")
+        share = F.struct(  # of negatives below, and of positives above; equal scores count half
+            F.try_divide(F.col("cum_neg") - F.col("neg") / 2, F.col("N")).alias("below"),
+            F.try_divide(F.col("P") - F.col("cum_pos") + F.col("pos") / 2, F.col("P")).alias("above"))
+        places = places.join(totals, F.col("pair") == F.col("of")).select(
+            F.col("pair").alias("of"), F.col("score").alias("at"), share.alias(f"place_{x}"))
+        people = people.join(places, (F.col("pair") == F.col("of")) & (F.col(f"score_{x}") == F.col("at"))).drop("of", "at")
+    positive = F.col("label") == 1
+    gap = lambda side: F.col(f"place_a.{side}") - F.col(f"place_b.{side}")
+    sums = people.groupBy("pair").agg(
+        F.count("*").alias("people"), F.count_if(positive).alias("P"), F.count_if(~positive).alias("N"),
+        *[F.avg(F.when(positive, F.col(f"place_{x}.below"))).alias(f"auc_{x}") for x in "ab"],
+        F.var_samp(F.when(positive, gap("below"))).alias("vp"), F.var_samp(F.when(~positive, gap("above"))).alias("vn"))
+    error = F.when((F.col("P") > 1) & (F.col("N") > 1), F.sqrt(F.col("vp") / F.col("P") + F.col("vn") / F.col("N")))
+    z = F.try_divide(F.col("auc_a") - F.col("auc_b"), F.col("std_error"))
+    return sums.withColumn("std_error", error).withColumn("z_value", z).select(
+        "pair.*", "people", "auc_a", "auc_b", "std_error", "z_value", _two_sided("z_value").alias("p_value"))
+
+
+def model_group_performance(spark: SparkSession, base_dir: str, threshold: float = 0.119) -> DataFrame:
+    """AUC, sensitivity and specificity of each model among women, men and each race group;
+    people are called positive above ``threshold``."""
+    person = read_table(spark, base_dir, "kidney_screen").select(
+        "row_id", F.explode(F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("value"))
+                                      for c in ("female", "racegrp")])).alias("a"))
+    rows = metrics.labelled(read_table(spark, base_dir, "model_scores")).join(person, "row_id").select(
+        F.struct("model", "a.attribute", "a.value").alias("part"), "score", "label")
+    positive, called = F.col("label") == 1, F.col("score") > threshold
+    rates = rows.groupBy(F.col("part").alias("of")).agg(
+        F.count("*").alias("people"), F.count_if(positive).alias("positives"),
+        F.avg(F.when(positive, called.cast("int"))).alias("sensitivity"),
+        F.avg(F.when(~positive, (~called).cast("int"))).alias("specificity"))
+    return metrics.auc(rows, "part").select("part", "auc").join(rates, F.col("part") == F.col("of")).select(
+        "part.*", "people", "positives", "auc", "sensitivity", "specificity")
+
+
+MODEL_GROUP_PERFORMANCE_SQL = """
+WITH people AS (
+  SELECT row_id, 'female' AS attribute, CAST(female AS VARCHAR) AS value FROM kidney_screen
+  UNION ALL SELECT row_id, 'racegrp', racegrp FROM kidney_screen
+), rows AS (
+  SELECT model, attribute, value, score, (label = 1)::INTEGER AS positive
+  FROM model_scores JOIN people USING (row_id) WHERE score IS NOT NULL AND label IS NOT NULL
+), ranked AS (
+  SELECT *, rank() OVER part + (count(*) OVER (PARTITION BY model, attribute, value, score) - 1) / 2.0 AS place
+  FROM rows WINDOW part AS (PARTITION BY model, attribute, value ORDER BY score)
+)
+SELECT model, attribute, value, count(*) AS people, CAST(sum(positive) AS BIGINT) AS positives,
+       CASE WHEN sum(positive) BETWEEN 1 AND count(*) - 1
+            THEN (sum(positive * place) - sum(positive) * (sum(positive) + 1) / 2.0)
+                 / (sum(positive) * (count(*) - sum(positive))) END AS auc,
+       avg((score > 0.119)::INTEGER) FILTER (WHERE positive = 1) AS sensitivity,
+       avg((score <= 0.119)::INTEGER) FILTER (WHERE positive = 0) AS specificity
+FROM ranked GROUP BY model, attribute, value
+"""

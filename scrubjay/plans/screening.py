@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scrubjay.functions.numeric import hash_pick, inverse_logit
+from scrubjay.functions.numeric import body_mass_index, hash_pick, inverse_logit
 from scrubjay.operators import features, logistic, metrics, profile
-from scrubjay.sources.tables import KIDNEY_MEASURES, read_table
+from scrubjay.session import run_folder
+from scrubjay.sources import sinks
+from scrubjay.sources.tables import KIDNEY_MEASURES, KIDNEY_SCREEN, read_table, table_path
 
 # Measures imputed by predictive mean matching, in the order they are visited.
 IMPUTED_MEASURES = ["age", "weight", "height", "waist", "sbp", "dbp", "hdl", "ldl"]
@@ -312,3 +314,88 @@ def ckd_knn_k_selection(spark: SparkSession, base_dir: str, target: str = "diabe
     """Accuracy of k = 5, 7, ..., 23 by ten-fold cross-validation repeated three times."""
     from scrubjay.operators.neighbours import choose_k
     return choose_k(_screen(spark, base_dir), target, list(predictors))
+
+
+# ------------------------------------------------------------ cleaning and risk factors
+
+RISK_FACTORS = ["female", "obese", "educ", "unmarried", "income", "insured", "dyslipidemia", "pvd", "poor_vision",
+                "smoker", "hypertension", "fam_hypertension", "diabetes", "fam_diabetes", "stroke", "cvd", "fam_cvd",
+                "chf", "anemia"]
+
+
+def ckd_risk_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Odds ratio of kidney disease with its 95 % interval for each yes/no factor, from the people
+    for whom both are known.  One pass counts all factors."""
+    cells = {"with_ckd": (1, 1), "with_healthy": (1, 0), "without_ckd": (0, 1), "without_healthy": (0, 0)}
+    counts = _screen(spark, base_dir).agg(*[
+        F.struct(*[F.count_if((F.col(f) == has) & (F.col("ckd") == ill)).alias(name) for name, (has, ill) in cells.items()])
+        .alias(f) for f in RISK_FACTORS])
+    each = counts.select(F.explode(F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).alias("n")) for f in RISK_FACTORS]))
+                         .alias("x")).select("x.factor", "x.n.*")
+    a, b, c, d = (F.col(name).cast("double") for name in cells)
+    odds = F.when(F.least(*cells) > 0, a * d / (b * c))
+    width = 1.96 * F.sqrt(sum(F.try_divide(F.lit(1.0), n) for n in (a, b, c, d)))
+    return each.withColumn("odds_ratio", odds).select(
+        "*", F.exp(F.log("odds_ratio") - width).alias("ci_low"), F.exp(F.log("odds_ratio") + width).alias("ci_high"))
+
+
+CKD_RISK_FACTORS_SQL = "WITH counts AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS factor, count(*) FILTER ({f} = 1 AND ckd = 1) AS with_ckd, count(*) FILTER ({f} = 1 AND ckd = 0) "
+    f"AS with_healthy, count(*) FILTER ({f} = 0 AND ckd = 1) AS without_ckd, "
+    f"count(*) FILTER ({f} = 0 AND ckd = 0) AS without_healthy FROM kidney_screen" for f in RISK_FACTORS) + """
+), ratios AS (
+  SELECT *, CASE WHEN least(with_ckd, with_healthy, without_ckd, without_healthy) > 0 THEN
+    with_ckd * without_healthy / (with_healthy * without_ckd) END AS odds_ratio FROM counts
+)
+SELECT *, CASE WHEN odds_ratio > 0 THEN exp(ln(odds_ratio) - 1.96 * sqrt(
+           1 / with_ckd + 1 / with_healthy + 1 / without_ckd + 1 / without_healthy)) END AS ci_low,
+       CASE WHEN odds_ratio > 0 THEN exp(ln(odds_ratio) + 1.96 * sqrt(
+           1 / with_ckd + 1 / with_healthy + 1 / without_ckd + 1 / without_healthy)) END AS ci_high
+FROM ratios
+"""
+
+POUNDS_PER_KG = 2.2046
+
+
+def clean_survey(survey: DataFrame) -> DataFrame:
+    """One row per person, with ``screenings``, the number of equal rows.
+
+    Heights below 3 are in metres and become centimetres.  A weight that gives 2.15 to 2.25
+    times the stored bmi is in pounds and becomes kilograms.  bmi, obese and total_chol are then
+    recomputed; all other values pass as they are."""
+    facts = [c for c in survey.columns if c != "row_id"]
+    people = survey.groupBy(*facts).agg(F.min("row_id").alias("row_id"), F.count("*").alias("screenings"))
+    metres = (F.col("height") > 0) & (F.col("height") < 3)
+    sized = people.withColumn("height", F.when(metres, F.col("height") * 100).otherwise(F.col("height")))
+    excess = F.try_divide(body_mass_index("weight", "height"), F.col("bmi"))
+    weighed = sized.withColumn("weight", F.when(excess.between(2.15, 2.25), F.col("weight") / POUNDS_PER_KG)
+                               .otherwise(F.col("weight")))
+    return features.derive_risk_features(weighed).select(*survey.columns, "screenings")
+
+
+def run_survey_job(spark: SparkSession, source: str, target: str) -> str:
+    """Clean the survey at ``source`` and write it to ``target``, replacing earlier output whole."""
+    return sinks.write_parquet(clean_survey(spark.read.schema(KIDNEY_SCREEN).parquet(source)), target)
+
+
+def clean_screening_survey(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned screening survey (written, then read)."""
+    return spark.read.parquet(run_survey_job(
+        spark, table_path(base_dir, "kidney_screen"), run_folder(spark, "screening_survey")))
+
+
+_FACTS = [c for c in KIDNEY_SCREEN.names if c != "row_id"]
+CLEAN_SCREENING_SURVEY_SQL = f"""
+WITH people AS (SELECT {", ".join(_FACTS)}, min(row_id) AS row_id, count(*) AS screenings
+                FROM kidney_screen GROUP BY {", ".join(_FACTS)}
+), sized AS (SELECT * REPLACE (CASE WHEN height > 0 AND height < 3 THEN height * 100 ELSE height END AS height) FROM people
+), weighed AS (
+  SELECT * REPLACE (CASE WHEN height <> 0 AND bmi <> 0 AND weight / ((height / 100) * (height / 100)) / bmi BETWEEN 2.15 AND 2.25
+                         THEN weight / 2.2046 ELSE weight END AS weight) FROM sized
+), derived AS (
+  SELECT * REPLACE (CASE WHEN height <> 0 THEN weight / ((height / 100) * (height / 100)) END AS bmi,
+                    ldl + hdl AS total_chol) FROM weighed
+)
+SELECT {", ".join("CAST((bmi > 29) AS INTEGER) AS obese" if c == "obese" else c for c in KIDNEY_SCREEN.names)}, screenings
+FROM derived
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from scrubjay.operators import logistic
 from scrubjay.plans import screening
@@ -12,7 +13,7 @@ from tests.oracle import assert_same_rows, duckdb_result
 
 CASES = ["ckd_profile", "ckd_missing_pattern_totals", "ckd_stored_value_conflicts",
          "ckd_missing_pattern", "ckd_incomplete_rows", "ckd_label_split",
-         "ckd_derive_features", "ckd_design_matrix"]
+         "ckd_derive_features", "ckd_design_matrix", "ckd_risk_factors", "clean_screening_survey"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -90,3 +91,14 @@ def test_scores_never_nan(spark):
     out = {r["row_id"]: r["score"] for r in screening.score_with(
         df, {"(Intercept)": 0.0, "x": 1.0}).collect()}
     assert out == {1: 1.0, 2: 0.0}
+
+
+def test_survey_cleaning_on_made_up_people(spark):
+    made = [(5, 1.7, 70.0, 24.2), (3, 1.7, 70.0, 24.2), (7, 170.0, 154.322, 24.2), (8, 170.0, 154.322, None), (9, None, 154.0, 24.2), (10, 0.0, 70.0, 24.0)]
+    df = spark.createDataFrame(made, "row_id long, height double, weight double, bmi double").withColumns(
+        {"obese": F.lit(1), "ldl": F.lit(100.0), "hdl": F.lit(None).cast("double"), "total_chol": F.lit(9.0)})
+    got = {r.row_id: r for r in screening.clean_survey(df).collect()}
+    assert sorted(got) == [3, 7, 8, 9, 10] and [got[i].screenings for i in (3, 7)] == [2, 1]
+    assert got[3].height == 170 and got[7].weight == pytest.approx(70, abs=0.01) and got[8].weight == 154.322
+    assert got[7].bmi == pytest.approx(24.22, abs=0.01) and got[7].obese == 0 and got[8].obese == 1
+    assert got[9].bmi is None and got[9].obese is None and got[10].bmi is None and got[3].total_chol is None
