@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scrubjay.plans.screening import fitted_coefficients
 from scrubjay.session import run_folder
-from scrubjay.sources.tables import read_table, table_path
+from scrubjay.sources.tables import SALE_ARRIVALS, read_table, table_path
 from scrubjay.streaming import daily_totals, sales_dedupe, screening_scores
 
 
@@ -23,8 +23,8 @@ def property_sales_stream_dedupe(spark: SparkSession, base_dir: str,
     run = run_folder(spark, "sales_dedupe")
     out = sales_dedupe.run_dedupe_job(
         spark, table_path(base_dir, "property_sales"), os.path.join(run, "out"),
-        os.path.join(run, "checkpoint"), dt.timedelta(days=horizon_days))
-    return sales_dedupe.kept_sales(spark, out)
+        os.path.join(run, "checkpoint"))
+    return sales_dedupe.kept_sales(spark, out, dt.timedelta(days=horizon_days))
 
 
 PROPERTY_SALES_STREAM_DEDUPE_SQL = """
@@ -39,6 +39,26 @@ FROM (
 """
 
 
+def sales_stream_dedupe_late(spark: SparkSession, base_dir: str, horizon_days: int = 30) -> DataFrame:
+    """Each sale once from batches that arrive out of recording order, marking the late ones."""
+    run = run_folder(spark, "arrivals_dedupe")
+    out = sales_dedupe.run_dedupe_job(spark, table_path(base_dir, "sale_arrivals"), os.path.join(run, "entries"),
+                                      os.path.join(run, "checkpoint"), SALE_ARRIVALS)
+    return sales_dedupe.kept_arrivals(spark, out, dt.timedelta(days=horizon_days))
+
+
+SALES_STREAM_DEDUPE_LATE_SQL = """
+WITH entries AS (
+  SELECT *, lag(recorded_at) OVER (PARTITION BY parcel_id, sale_price, CAST(sale_date AS DATE), legal_reference
+                                   ORDER BY recorded_at, unique_id) AS prev
+  FROM sale_arrivals
+)
+SELECT unique_id, parcel_id, property_address, sale_date, sale_price, legal_reference, sold_as_vacant, recorded_at,
+       EXISTS (SELECT 1 FROM sale_arrivals o WHERE o.batch < e.batch AND o.recorded_at > e.recorded_at) AS late
+FROM entries e WHERE prev IS NULL OR recorded_at > prev + INTERVAL 30 DAY
+"""
+
+
 def sales_stream_daily_totals(spark: SparkSession, base_dir: str,
                               lateness_days: int = 60) -> DataFrame:
     """Daily totals of on-time sales from the sales stream (late rows set aside)."""

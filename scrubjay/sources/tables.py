@@ -26,6 +26,13 @@ PROPERTY_SALES = _schema(
     ("bedrooms", _I), ("full_bath", _I), ("half_bath", _I), ("recorded_at", _TS),
 )
 
+# Batches of newly recorded sales, and of changes to known ones.
+SALE_ARRIVALS = _schema(
+    ("unique_id", _L), ("batch", _L), ("parcel_id", _S), ("property_address", _S), ("sale_date", _TS),
+    ("sale_price", _L), ("legal_reference", _S), ("sold_as_vacant", _S), ("recorded_at", _TS),
+)
+SALE_CHANGES = T.StructType([*_schema(("change_id", _L), ("batch", _L), ("action", _S)), *PROPERTY_SALES])
+
 WORKER = _schema(
     ("worker_id", _L), ("first_name", _S), ("last_name", _S), ("salary", _L),
     ("joining_date", _TS), ("department", _S),
@@ -53,6 +60,8 @@ MODEL_SCORES = _schema(
 
 SCHEMAS: dict[str, T.StructType] = {
     "property_sales": PROPERTY_SALES,
+    "sale_arrivals": SALE_ARRIVALS,
+    "sale_changes": SALE_CHANGES,
     "worker": WORKER,
     "worker_clone": WORKER,
     "title": TITLE,

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["property_sales", "worker", "worker_clone", "title", "kidney_screen", "model_scores"]
+TABLES = ["property_sales", "sale_arrivals", "sale_changes", "worker", "worker_clone", "title", "kidney_screen", "model_scores"]
 
 
 def duckdb_result(base_dir: str, sql: str) -> pd.DataFrame:

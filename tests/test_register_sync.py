@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scrubjay.operators.merge import row_changes, upsert
 from scrubjay.plans import register_sync, sales_upsert
+from scrubjay.sources import batches
 from scrubjay.plans.property import clean_sales
 from scrubjay.sources.tables import PROPERTY_SALES, read_table
 from tests.oracle import assert_same_rows, duckdb_result
@@ -88,14 +89,33 @@ def test_sale_that_moves_to_another_parcel(spark, monkeypatch):
     sales_upsert.apply_sales_batch(spark, root, sales((1, "a"), (2, "c")), "first")
     before = sales_upsert.cleaned_table(spark, root).toPandas()
 
-    def stop(rows, *_):
+    def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patched:
-        patched.setattr(sales_upsert, "clean_sales", stop)
+        patched.setattr(batches, "record", stop)
         with pytest.raises(InterruptedError):
             sales_upsert.apply_sales_batch(spark, root, sales((1, "b"), (3, "c")), "second")
     assert_same_rows(sales_upsert.cleaned_table(spark, root), before)
     sales_upsert.apply_sales_batch(spark, root, sales((1, "b"), (3, "c")), "second")
     got = sales_upsert.cleaned_table(spark, root).select("unique_id", "parcel_id").collect()
     assert sorted(map(tuple, got)) == [(1, "b"), (2, "c"), (3, "c")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sales_after_changes(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    assert_same_rows(sales_upsert.property_sales_upsert_deletes(spark, base),
+                     duckdb_result(base, sales_upsert.PROPERTY_SALES_UPSERT_DELETES_SQL))
+
+
+def test_changes_in_any_order_and_twice(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    raw, changes = read_table(spark, base, "property_sales"), read_table(spark, base, "sale_changes")
+    want = clean_sales(sales_upsert.remaining_sales(raw, changes)).toPandas()
+    root = tempfile.mkdtemp(prefix="run-")
+    for number in (7, 2, 7):
+        batches.add(changes.filter(F.col("batch") == number), root, str(number))
+    sales_upsert.apply_changes(spark, root, changes)
+    sales_upsert.apply_changes(spark, root, changes)
+    assert_same_rows(sales_upsert.table_after_changes(spark, root, raw), want)

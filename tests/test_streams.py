@@ -9,10 +9,12 @@ import tempfile
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from scrubjay.sources.tables import read_table
+from scrubjay.plans import streams
+from scrubjay.sources.tables import SALE_ARRIVALS, read_table
 from scrubjay.streaming import daily_totals, sales_dedupe, screening_scores
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duckdb_result
 
 
 def _month_files(src: str, folder: str, months: list) -> None:
@@ -88,3 +90,23 @@ def test_scoring_stream_matches_table(spark, data_root):
         spark, os.path.join(base, "kidney_screen.parquet"), out, os.path.join(run, "ck"), coefs)
     expected = screening_scores.predictions(read_table(spark, base, "kidney_screen"), coefs)
     assert_same_rows(spark.read.parquet(out), expected.toPandas())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_arrivals_match_sql(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    assert_same_rows(streams.sales_stream_dedupe_late(spark, base), duckdb_result(base, streams.SALES_STREAM_DEDUPE_LATE_SQL))
+
+
+def test_late_entry_withdraws_an_earlier_output(spark):
+    """Entries of one sale, made up for the test: the first one comes in the last batch."""
+    day = dt.datetime(2020, 1, 1)
+    run = tempfile.mkdtemp(prefix="run-")
+    feed, out, ck = (os.path.join(run, name) for name in ("feed", "out", "ck"))
+    kept = []
+    for batch, uid, days in [(1, 5, 20), (2, 6, 70), (3, 4, 10)]:
+        row = (uid, batch, "a", None, day, 100, "deed", None, day + dt.timedelta(days=days))
+        spark.createDataFrame([row], SALE_ARRIVALS).write.mode("append").parquet(feed)
+        sales_dedupe.run_dedupe_job(spark, feed, out, ck, SALE_ARRIVALS)
+        kept.append(sorted((r.unique_id, r.late) for r in sales_dedupe.kept_arrivals(spark, out).collect()))
+    assert kept == [[(5, False)], [(5, False), (6, False)], [(4, True), (6, False)]]
