@@ -1,9 +1,11 @@
 """Log-probabilities of texts under a log-bilinear language model.
 
-The most frequent words are classes of their own; all other words share one class, in
-which a word is as likely as it is frequent, and unseen words together are as likely as
-words that occurred once.  The next class depends on the two before it: each of them adds
-its vector to a prediction, whose product with a class's vector, plus a bias, is the
+The most frequent words are classes of their own.  Each less frequent one joins the words that
+follow the same frequent word unusually often, so that its place in a text counts too.  The
+rarest share one class.  Within a class, a word is as likely as it is frequent, and unseen
+words together are as likely as words that occurred once.  The next class depends on the two
+before it: each of them adds its
+vector to a prediction, whose product with a class's vector, plus a bias, is the
 class's score.  Training runs over the counts of three classes in a row in all documents.  It
 tells real next classes from drawn ones (noise-contrastive estimation), so it needs no sums over
 classes.  For scoring, the sums over all classes are
@@ -25,7 +27,10 @@ from pyspark.sql import functions as F
 from scrubjay.llm.common import id_remainder, read_documents, settled, text_or_empty
 
 END, OTHER = 0, 1
-CLASSES, WIDTH = 512, 24
+#: Frequent words with a class of their own, and all classes: for each of the former, the end and the
+#: rarest words there is one more class, of the words that follow it.
+OWN = 190
+CLASSES, WIDTH = 2 * (OWN + 2), 24
 #: Words whose counts every task holds; counts of the others are joined.
 FREQUENT = 50_000
 NOISE, BATCH, PASSES = 256, 4096, 3
@@ -144,23 +149,43 @@ class LogBilinear:
 class Model:
     place: dict[bytes, int]  #: frequent words by falling count, the end first
     count: np.ndarray
+    kind: np.ndarray  #: the class of each of them, and at last that of all other words
+    share: np.ndarray  #: log10 of each one's share of its class
     counts: DataFrame
     tokens: int
     words: int
-    others: int  #: training tokens of the shared class
-    unseen: float  #: probability of an unseen word within the shared class
+    others: int  #: training tokens of words that aren't among the frequent ones
+    unseen: float  #: probability of an unseen word within their class
     classes: LogBilinear
 
 
-def _class_of(places: np.ndarray) -> np.ndarray:
-    """Class of a word by its place among the frequent words, -1 for all others."""
-    return np.where(places == 0, END, np.where((places < 0) | (places > CLASSES - 2), OTHER, places + 1))
-
-
 def _places(words: list[bytes], place: dict[bytes, int]) -> np.ndarray:
     return np.fromiter(map(place.get, words, repeat(-1)), np.int64, len(words))
 
 
+def followed(docs: DataFrame, place: dict[bytes, int], own: np.ndarray) -> DataFrame:
+    """at and before: which class of ``own`` comes before each frequent word more often than one would
+    expect.  ``own`` has the class of every frequent word, OTHER for those that need one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.empty(0, np.int64)]
+            for text in batch.column("text"):
+                at = _places(tokens(text.as_py()), place)
+                before = np.append(END, own[at[:-1]])
+                wanted = (at >= 0) & (own[at] == OTHER)
+                found.append(at[wanted] * CLASSES + before[wanted])
+            keys, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n, pa.int64())], ["key", "n"])
+
+    rows = docs.select(text_or_empty().cast("binary").alias("text"))
+    pairs = rows.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).select(
+        F.floor(F.col("key") / CLASSES).alias("at"), (F.col("key") % CLASSES).alias("before"), "n")
+    usual = pairs.groupBy("before").agg(F.sum("n").alias("all"))  # one row for each class
+    return pairs.join(F.broadcast(usual), "before").groupBy("at").agg(
+        F.max_by("before", F.struct(F.col("n") / F.pow("all", F.lit(0.75)), -F.col("before"))).alias("before"))
+
+
 def train(docs: DataFrame) -> Model:
     """A model of all texts of ``docs`` (doc_id, text); null texts count as empty."""
     counts = settled(word_counts(docs))
@@ -170,19 +195,22 @@ def train(docs: DataFrame) -> Model:
     frequent = counts.filter(F.octet_length("word") > 0).orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     place = {b"": 0, **{bytes(r.word): i + 1 for i, r in enumerate(frequent)}}
     count = np.array([ends, *[r.n for r in frequent]], float)
-    own = count[:CLASSES - 1]
-    frequency = np.ones(CLASSES)
-    frequency[_class_of(np.arange(len(own)))] += own
-    others, once = n - int(own.sum()), once - int((own == 1).sum())
-    frequency[OTHER] += others
-
-    class_of = dict(zip(place, _class_of(np.arange(len(own))).tolist()))
-    follow = class_counts(docs, class_of).toArrow().sort_by("key")
+    others, once = n - int(count.sum()), once - int((count == 1).sum())
+
+    kind = np.append(np.where(np.arange(len(count)) <= OWN, np.arange(len(count)) + 1, OTHER), OTHER)
+    kind[0] = END
+    for at, before in followed(docs, place, kind).collect():
+        kind[at] = OWN + 2 + before
+    frequency = np.ones(CLASSES) + np.bincount(kind, np.append(count, others), CLASSES)
+    total = np.bincount(kind[:-1], count, CLASSES)
+    share = np.log10(np.maximum(count, 1) / np.maximum(total[kind[:-1]], 1))
+
+    follow = class_counts(docs, dict(zip(place, kind.tolist()))).toArrow().sort_by("key")
     model = LogBilinear(frequency)
     if len(follow):
         model.fit(follow.column("key").to_numpy(), follow.column("n").to_numpy())
     model.normalise()
-    return Model(place, count, counts, n, v, others, (once + 1) / (others + 2), model)
+    return Model(place, count, kind, share, counts, n, v, others, (once + 1) / (others + 2), model)
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
@@ -191,21 +219,20 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
 
     Null texts count as empty, which is an end alone.  Repeated rows stay.
     """
-    place, count, classes = model.place, model.count, model.classes
-    names = ["row", "word", "n", "doc_id", "n_tokens", "n_known", "log_more", "log_count", "log_class", "n_other"]
+    place, count, kind, share, classes = model.place, model.count, model.kind, model.share, model.classes
+    names = ["row", "word", "n", "doc_id", "n_tokens", "n_known", "log_more", "log_share", "log_class", "n_other"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        more, plain = np.log10(count + 1), np.log10(np.maximum(count, 1))
+        more = np.log10(count + 1)
         for batch in batches:
             facts, rare = [], []
             for row, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("row", "doc_id", "text"))):
                 words = tokens(text)
                 at = _places(words, place)
-                kinds, known = _class_of(at), at[at >= 0]
-                shared = known[known > CLASSES - 2]
+                kinds, known = kind[at], at[at >= 0]
                 # The text's own figures travel as a word that can't occur.
                 facts.append((row, b" %d" % row, 0, doc_id, len(words), int((count[known] > 0).sum()), float(more[known].sum()),
-                              float(plain[shared].sum()), float(classes.log10(kinds).sum()), int((kinds == OTHER).sum())))
+                              float(share[known].sum()), float(classes.log10(kinds).sum()), int((at < 0).sum())))
                 rare += [(row, w, n) for w, n in Counter(words[i] for i in np.flatnonzero(at < 0)).items()]
             columns = [*zip(*facts)] or [()] * len(names)
             extra = [*zip(*rare)] or [()] * 3
@@ -217,7 +244,7 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
                        text_or_empty().cast("binary").alias("text"))
     found = rows.mapInArrow(read, "row long, word binary, n long, doc_id long, n_tokens long, n_known long, "
-                                  "log_more double, log_count double, log_class double, n_other long")
+                                  "log_more double, log_share double, log_class double, n_other long")
     counts = model.counts.select("word", F.col("n").alias("c"))
     each = lambda value: F.sum(F.when(F.col("c").isNotNull(), F.col("n") * value).otherwise(0))
     total = found.join(counts, "word", "left").groupBy("row").agg(
@@ -228,7 +255,7 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     return total.select(
         "doc_id", "n_tokens", (F.col("n_known") + F.col("known")).alias("n_known"),
         (F.col("log_more") + F.col("more") - F.col("n_tokens") * float(level[3])).alias("base_score"),
-        (F.col("log_class") + F.col("log_count") + F.col("plain") + seen * float(level[0] - level[1])
+        (F.col("log_class") + F.col("log_share") + F.col("plain") + seen * float(level[0] - level[1])
          + F.col("new") * float(level[2])).alias("score"))
 
 

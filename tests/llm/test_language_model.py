@@ -40,8 +40,21 @@ def test_probabilities_add_up(spark):
     after = [10 ** model.classes.log10(np.array([1, 2, c]))[2] for c in range(lm.CLASSES)]
     assert sum(after) == pytest.approx(1, abs=1e-4)
     counts = {bytes(r.word): r.n for r in model.counts.collect()}
-    shared = [n for word, n in counts.items() if model.place[word] > lm.CLASSES - 2]
-    assert sum(shared) == model.others > 0 and len(counts) == model.words
+    assert len(counts) == model.words and sum(counts.values()) == sum(model.count) == model.tokens
+    for kind in set(model.kind[:-1]):
+        assert sum(10 ** model.share[model.kind[:-1] == kind]) == pytest.approx(1)
+
+
+def test_rarer_words_count_by_their_place(spark):
+    # Made-up texts: a hundred rarer words follow "one", a hundred others follow "two".
+    docs = spark.range(4000).selectExpr("id as doc_id", """concat_ws(' ', transform(sequence(1, 12), i -> if(hash(id, i) % 2 = 0,
+        concat('one x', abs(hash(id, i, 1)) % 100), concat('two y', abs(hash(id, i, 2)) % 100))),
+        transform(sequence(1, 120), i -> concat('w', abs(hash(id, i, 3)) % 195)))""")
+    docs = docs.toDF("doc_id", "text")
+    model = lm.train(docs)
+    pair = spark.createDataFrame([(1, "one x1 two y2"), (2, "one y2 two x1")], "doc_id long, text string")
+    right, wrong = (r.score for r in lm.scored(pair, model).orderBy("doc_id").collect())
+    assert right > wrong + 1
 
 
 def test_learns_word_order_from_all_documents(spark):
@@ -51,7 +64,7 @@ def test_learns_word_order_from_all_documents(spark):
     others = spark.range(2000, 12000).selectExpr(
         "id as doc_id", "concat_ws(' ', transform(sequence(1, 9), i -> concat('w', abs(hash(id, i)) % 50))) as text")
     model = lm.train(ordered.union(others))
-    north, south = lm._class_of(np.array([model.place[b"north"], model.place[b"south"]]))
+    north, south = model.kind[[model.place[b"north"], model.place[b"south"]]]
     after = lambda c: 10 ** model.classes.log10(np.array([south, north, c]))[2]
     assert after(south) > 0.5 and after(south) > 5 * after(north)  # each is 5 % of all words
 
