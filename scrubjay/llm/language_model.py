@@ -28,8 +28,9 @@ from scrubjay.llm.common import id_remainder, read_documents, settled, text_or_e
 
 END, OTHER = 0, 1
 #: Frequent words with a class of their own, and all classes: for each of the former, the end and the
-#: rarest words there is one more class, of the words that follow it.
-OWN = 190
+#: rarest words there is one more class, of the words that follow it.  The counts of three classes
+#: in a row go to the driver, so CLASSES ** 3 bounds its memory: 8.5 million counts.
+OWN = 100
 CLASSES, WIDTH = 2 * (OWN + 2), 24
 #: Words whose counts every task holds; counts of the others are joined.
 FREQUENT = 50_000
