@@ -7,8 +7,8 @@ words together are as likely as words that occurred once.  The next class depend
 before it: each of them adds its
 vector to a prediction, whose product with a class's vector, plus a bias, is the
 class's score.  Training runs over the counts of three classes in a row in all documents.  It
-tells real next classes from drawn ones (noise-contrastive estimation), so it needs no sums over
-classes.  For scoring, the sums over all classes are
+tells real next classes from noise (noise-contrastive estimation), so probabilities needn't
+add up during it.  For scoring, the sums over all classes are
 computed once for every pair of preceding classes, by products of matrices.
 """
 
@@ -34,7 +34,8 @@ OWN = 100
 CLASSES, WIDTH = 2 * (OWN + 2), 24
 #: Words whose counts every task holds; counts of the others are joined.
 FREQUENT = 50_000
-NOISE, BATCH, PASSES = 256, 4096, 3
+#: Noise classes for each real one; pairs of preceding classes in a step, and steps.
+NOISE, BATCH, STEPS = 256, 1024, 1500
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -92,43 +93,32 @@ class LogBilinear:
         self.parts["bias"] = np.log(self.noise).astype(np.float32)
 
     def fit(self, key: np.ndarray, n: np.ndarray, seed: int = 4) -> None:
-        """Fits the vectors to all keys of ``class_counts``, each with the weight of its count.
-
-        Keys above the mean count are spread over several batches."""
-        draw = np.random.default_rng(seed)
-        parts = np.ceil(n / n.mean()).astype(np.int64)
-        key, weight = np.repeat(key, parts), np.repeat((n / parts).astype(np.float32), parts)
-        weight /= weight.mean()
-        mean = {k: np.zeros_like(v) for k, v in self.parts.items()}
-        square = {k: np.zeros_like(v) for k, v in self.parts.items()}
-        log_noise, steps = np.log(self.noise * NOISE).astype(np.float32), 0
-        total = PASSES * -(-len(key) // BATCH)
-        for _ in range(PASSES):
-            order = draw.permutation(len(key))
-            for start in range(0, len(order), BATCH):
-                at = order[start:start + BATCH]
-                one, two, word = key[at] // CLASSES ** 2, key[at] // CLASSES % CLASSES, key[at] % CLASSES
-                drawn = draw.choice(CLASSES, NOISE, p=self.noise)
-                p = self.parts
-                guess = p["second"][one] + p["first"][two]
-                real = 1 / (1 + np.exp(-((guess * p["next"][word]).sum(1) + p["bias"][word] - log_noise[word])))
-                false = 1 / (1 + np.exp(-(guess @ p["next"][drawn].T + p["bias"][drawn] - log_noise[drawn])))
-                up, false = (weight[at] * (1 - real))[:, None], weight[at][:, None] * false
-                slope = {k: np.zeros_like(v) for k, v in p.items()}
-                change = up * p["next"][word] - false @ p["next"][drawn]
-                np.add.at(slope["second"], one, change)
-                np.add.at(slope["first"], two, change)
-                np.add.at(slope["next"], word, up * guess)
-                np.add.at(slope["next"], drawn, -false.T @ guess)
-                np.add.at(slope["bias"], word, up[:, 0])
-                np.add.at(slope["bias"], drawn, -false.sum(0))
-                steps += 1
-                rate = 0.01 * (1 - steps / (total + 1))
-                for k, g in slope.items():
-                    g /= len(at)
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.01 * (g ** 2 - square[k])
-                    p[k] += rate * (mean[k] / (1 - 0.9 ** steps)) / (np.sqrt(square[k] / (1 - 0.99 ** steps)) + 1e-7)
+        """Fits the vectors to all keys of ``class_counts``.
+
+        Each step draws pairs of preceding classes as often as they occur, and looks at all that
+        follows them.  Every class serves as noise, with the number of times it would be drawn."""
+        draw, every, p = np.random.default_rng(seed), np.arange(CLASSES), self.parts
+        follow = np.zeros((CLASSES ** 2, CLASSES), np.float32)
+        follow.reshape(-1)[key] = n
+        total = follow.sum(1, dtype=float)
+        follow /= np.maximum(total, 1)[:, None]
+        ends, noise = np.cumsum(total), (NOISE * self.noise).astype(np.float32)
+        mean = {k: np.zeros_like(v) for k, v in p.items()}
+        square = {k: np.zeros_like(v) for k, v in p.items()}
+        for step in range(1, STEPS + 1):
+            at = np.searchsorted(ends, draw.random(BATCH) * ends[-1], side="right")
+            one, two = at // CLASSES, at % CLASSES
+            guess = p["second"][one] + p["first"][two]
+            real = 1 / (1 + np.exp(np.log(noise) - guess @ p["next"].T - p["bias"]))
+            up = (follow[at] * (1 - real) - noise * real) / BATCH
+            change = up @ p["next"]
+            slope = {"second": (every[:, None] == one).astype(np.float32) @ change,
+                     "first": (every[:, None] == two).astype(np.float32) @ change, "next": up.T @ guess, "bias": up.sum(0)}
+            rate = 0.02 * (1 - step / (STEPS + 1))
+            for k, g in slope.items():
+                mean[k] += 0.1 * (g - mean[k])
+                square[k] += 0.01 * (g ** 2 - square[k])
+                p[k] += rate * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.99 ** step)) + 1e-7)
 
     def normalise(self) -> None:
         """Logarithm of the sum over all classes for every pair of preceding classes."""
