@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,14 @@ def spare_name(taken: Iterable[str], wanted: str) -> str:
         wanted += "_"
     return wanted
 
+
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, for tasks that make many Python objects of each row."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def lowered(text: Column) -> Column:
     """``text`` with its letters A-Z in lower case and all others as they are."""
     plain = F.octet_length(text) == F.length(text)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubjay.llm.common import id_remainder, read_documents, settled, text_or_empty
+from scrubjay.llm.common import id_remainder, read_documents, settled, small_batches, text_or_empty
 
 END, OTHER = 0, 1
 #: Frequent words with a class of their own, and all classes: for each of the former, the end and the
@@ -215,7 +215,7 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         more = np.log10(count + 1)
-        for batch in batches:
+        for batch in small_batches(batches):
             facts, rare = [], []
             for row, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("row", "doc_id", "text"))):
                 words = tokens(text)
