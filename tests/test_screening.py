@@ -50,6 +50,24 @@ def test_full_fit_matches_numpy(spark, sf001):
     assert np.allclose(got["aic"], dev + 2 * len(b), rtol=1e-9)
 
 
+def test_cross_validated_auc_matches_numpy(spark, sf001):
+    got = {r.repeat: r for r in screening.ckd_cv_auc(spark, sf001).collect()}
+    folds = [screening.hash_pick(10, "row_id", F.lit(r), seed=500).alias(f"fold{r}") for r in range(3)]
+    columns = ["ckd", *screening.MODEL_FEATURES]
+    pdf = spark.read.parquet(f"{sf001}/kidney_screen.parquet").select(*columns, *folds).toPandas().dropna(subset=columns)
+    x = np.column_stack([np.ones(len(pdf)), pdf[screening.MODEL_FEATURES].to_numpy(float)])
+    y, areas = pdf["ckd"].to_numpy(float), []
+    for r in range(3):
+        fold, score = pdf[f"fold{r}"].to_numpy(), np.empty(len(pdf))
+        for f in range(10):
+            score[fold == f] = x[fold == f] @ _numpy_fit(x[fold != f], y[fold != f])[0]
+        sick, well = score[y == 1][:, None], score[y == 0]
+        areas.append(((sick > well) + 0.5 * (sick == well)).mean())
+        assert got[r].auc == pytest.approx(areas[-1], abs=1e-6)
+        assert (got[r].positives, got[r].negatives) == ((y == 1).sum(), (y == 0).sum())
+    assert len(got) == 4 and got[None].auc == pytest.approx(np.mean(areas), abs=1e-6)
+
+
 def test_collinear_feature_gets_null(spark):
     rng = np.random.default_rng(3)
     n = 400

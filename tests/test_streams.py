@@ -14,6 +14,7 @@ import pytest
 from scrubjay.plans import streams
 from scrubjay.sources.tables import SALE_ARRIVALS, read_table
 from scrubjay.streaming import daily_totals, sales_dedupe, screening_scores
+from scrubjay.streaming.common import is_one_file
 from tests.oracle import assert_same_rows, duckdb_result
 
 
@@ -110,3 +111,17 @@ def test_late_entry_withdraws_an_earlier_output(spark):
         sales_dedupe.run_dedupe_job(spark, feed, out, ck, SALE_ARRIVALS)
         kept.append(sorted((r.unique_id, r.late) for r in sales_dedupe.kept_arrivals(spark, out).collect()))
     assert kept == [[(5, False)], [(5, False), (6, False)], [(4, True), (6, False)]]
+
+
+def test_tells_a_file_from_a_folder(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-"), "a #1 export.parquet")
+    os.makedirs(folder)
+    schema = spark.range(1).schema
+    assert not is_one_file(spark, folder, schema)  # empty so far
+    path = os.path.join(folder, "rows 50%.parquet")
+    pq.write_table(pa.table({"id": [1, 2]}), path)
+    assert is_one_file(spark, path, schema) and is_one_file(spark, os.path.relpath(path), schema)
+    assert not is_one_file(spark, folder, schema)
+    plain = os.path.join(tempfile.mkdtemp(prefix="run-"), "rows.parquet")
+    pq.write_table(pa.table({"id": [1, 2]}), plain)
+    assert is_one_file(spark, f"file://{plain}", schema) and not is_one_file(spark, f"file://{os.path.dirname(plain)}", schema)
