@@ -125,29 +125,29 @@ def calibration(df: DataFrame, group: str, bins: int = 10, score: str = "score",
                  F.avg((F.col(label) == 1).cast("double")).alias("observed_rate")))
 
 
-def approx_auc(df: DataFrame, group: str, bins: int = 10000, score: str = "score",
-               label: str = "label") -> DataFrame:
-    """AUC from a bounded summary: per group, scores fall in ``bins`` equal-width
-    bins between the group's min and max score, and pairs inside one bin count
-    one half.  The summary has at most bins+1 rows per group whatever the row
-    count, so its ordered scan is small; the error is at most half the share
-    of (positive, negative) pairs that share a bin."""
-    lab = labelled(df, score, label)
-    rng = lab.groupBy(group).agg(F.min(score).alias("lo"), F.max(score).alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / bins
-    b = F.when(F.col("hi") > F.col("lo"),
-               F.least(F.floor((F.col(score) - F.col("lo")) / width), F.lit(bins - 1))
-               ).otherwise(F.lit(0)).cast("long")
-    hist = (lab.join(rng, group)
-            .groupBy(group, b.alias("bin"))
-            .agg(F.count_if(F.col(label) == 1).alias("pos"),
-                 F.count_if(F.col(label) != 1).alias("neg")))
-    w = Window.partitionBy(group).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    part = hist.withColumn("below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    agg = part.groupBy(group).agg(
-        F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2.0)).alias("w"),
-        F.sum("pos").cast("long").alias("P"), F.sum("neg").cast("long").alias("N"))
-    return agg.select(group, F.when((F.col("P") > 0) & (F.col("N") > 0),
-                                    F.col("w") / (F.col("P").cast("double") * F.col("N")))
-                      .alias("auc"),
-                      F.col("P").alias("positives"), F.col("N").alias("negatives"))
+def approx_auc(df: DataFrame, group: str, points: int = 1000, accuracy: int = 5000,
+               score: str = "score", label: str = "label") -> DataFrame:
+    """AUC from a bounded summary: ``points`` evenly spaced quantiles of the positive
+    and as many of the negative scores stand for all of them.
+
+    Both come from sketches built in one pass, so each task sends one row per group
+    and no other row moves.  Each class's quantiles are off by at most
+    1/(2*points) + 1/accuracy of its rows, the AUC by at most twice that (0.0014),
+    however the scores are spread.  Null when a class is absent."""
+    positive = F.col(label) == 1
+    at = [(i + 0.5) / points for i in range(points)]
+    sketches = labelled(df, score, label).groupBy(group).agg(
+        F.count_if(positive).alias("P"), F.count_if(~positive).alias("N"),
+        *[F.percentile_approx(F.when(side, F.col(score)), at, accuracy).alias(name)
+          for name, side in (("pos", positive), ("neg", ~positive))])
+    found = sketches.select(group, "P", "N", F.explode(F.array(
+        F.struct(F.lit(1).alias("pos"), F.col("pos").alias("scores")),
+        F.struct(F.lit(0).alias("pos"), F.col("neg").alias("scores")))).alias("side"))
+    rows = found.select(group, "P", "N", "side.pos", F.explode("side.scores").alias("score"))
+    places = rows.groupBy(group, "P", "N", "score").agg(
+        F.sum("pos").alias("pos"), F.sum(1 - F.col("pos")).alias("neg"))
+    below = F.sum("neg").over(Window.partitionBy(group).orderBy("score")) - F.col("neg") / 2
+    return places.withColumn("below", below).groupBy(group, "P", "N").agg(
+        F.sum(F.col("pos") * F.col("below")).alias("w")).select(
+        group, F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("w") / points ** 2).alias("auc"),
+        F.col("P").alias("positives"), F.col("N").alias("negatives"))

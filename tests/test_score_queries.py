@@ -48,6 +48,22 @@ def test_approx_auc_close(spark, sf001):
         assert r["negatives"] == exact[r["model"]]["negatives"]
 
 
+def test_approx_auc_of_odd_scores(spark):
+    """Outliers, ties, few rows, and one class alone."""
+    draw = np.random.default_rng(1)
+    spread = [("outlier", float(s), int(draw.random() < s)) for s in draw.random(5000)] + [("outlier", 1e12, 0)]
+    skewed = [("skewed", float(s), int(i % 7 == 0)) for i, s in enumerate(np.exp(30 * draw.normal(size=5000)))]
+    tied = [("tied", round(s, 1), label) for _, s, label in spread[:-1]]
+    few = [("few", 0.9, 1), ("few", 0.5, 1), ("few", 0.5, 0), ("few", 0.7, 0), ("one", 0.3, 1), ("none", None, 1)]
+    df = spark.createDataFrame(spread + skewed + tied + few, "model string, score double, label int").repartition(7)
+    got, want = ({r.model: r for r in f(df, "model").collect()} for f in (metrics.approx_auc, metrics.auc))
+    assert got.keys() == want.keys() == {"outlier", "skewed", "tied", "few", "one"}
+    assert got["one"].auc is None and want["one"].auc is None
+    for model in got.keys() - {"one"}:
+        assert abs(got[model].auc - want[model].auc) <= 0.0014
+    assert all(got[m][2:] == want[m][2:] for m in got)
+
+
 def test_auc_edge_rows(spark):
     rows = ([("tied", 0.5, 1), ("tied", 0.5, 0), ("tied", 0.5, 0)] +
             [("sep", 0.9, 1), ("sep", 0.8, 1), ("sep", 0.1, 0)] +
