@@ -44,8 +44,7 @@ def cleaned_table(spark: SparkSession, root: str) -> DataFrame:
 def apply_in_order(spark: SparkSession, root: str,
                    named: list[tuple[str, DataFrame]]) -> DataFrame:
     """Apply batches in the given order (skipping those already there) and return the table."""
-    for batch_id, df in named:
-        apply_sales_batch(spark, root, df, batch_id)
+    batches.add_missing(spark, root, [(name, df.select(*PROPERTY_SALES.names)) for name, df in named])
     return cleaned_table(spark, root)
 
 
@@ -60,10 +59,8 @@ def remaining_sales(sales: DataFrame, changes: DataFrame) -> DataFrame:
 
 def apply_changes(spark: SparkSession, root: str, changes: DataFrame) -> None:
     """Add every batch in ``changes`` that isn't under ``root`` yet, in ascending order."""
-    done = batches.applied(spark, root)
-    for number in sorted(r[0] for r in changes.select("batch").distinct().collect()):
-        if str(number) not in done:
-            batches.add(changes.filter(F.col("batch") == number), root, str(number))
+    numbers = sorted(r[0] for r in changes.select("batch").distinct().collect())
+    batches.add_missing(spark, root, [(str(n), changes.filter(F.col("batch") == n)) for n in numbers])
 
 
 def table_after_changes(spark: SparkSession, root: str, sales: DataFrame) -> DataFrame:

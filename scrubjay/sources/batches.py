@@ -7,12 +7,16 @@ listed in the log; one that was cut short is written again whole.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 #: The partition column; rises in the order in which batches were first added.
 NUMBER = "batch_number"
+#: Batches of a backlog that are written at the same time.
+AT_ONCE = 8
 
 
 def applied(spark: SparkSession, root: str) -> dict[str, int]:
@@ -24,18 +28,40 @@ def applied(spark: SparkSession, root: str) -> dict[str, int]:
     return {r["name"]: r[NUMBER] for r in log.collect()}
 
 
+def _write(batch: DataFrame, root: str, number: int) -> None:
+    batch.write.mode("overwrite").parquet(f"{root}/rows/{NUMBER}={number}")
+
+
 def add(batch: DataFrame, root: str, name: str) -> None:
     """Add ``batch``, or replace the batch of that name."""
     spark = batch.sparkSession
     known = applied(spark, root)
     number = known.get(name, max(known.values(), default=0) + 1)
-    batch.write.mode("overwrite").parquet(f"{root}/rows/{NUMBER}={number}")
+    _write(batch, root, number)
     if name not in known:
-        record(spark, root, name, number)
+        record(spark, root, {name: number})
+
+
+def add_missing(spark: SparkSession, root: str, named: list[tuple[str, DataFrame]]) -> None:
+    """Add the batches whose names aren't there yet, numbered in the given order.
+
+    Small batches leave most of a cluster idle, so ``AT_ONCE`` of them are written at a time.
+    They are logged together at the end: after a stop, all of them are written again."""
+    known = applied(spark, root)
+    new: dict[str, DataFrame] = {}
+    for name, batch in named:
+        if name not in known:
+            new.setdefault(name, batch)
+    numbers = {name: n for n, name in enumerate(new, max(known.values(), default=0) + 1)}
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        list(pool.map(lambda name: _write(new[name], root, numbers[name]), new))
+    if numbers:
+        record(spark, root, numbers)
 
 
-def record(spark: SparkSession, root: str, name: str, number: int) -> None:
-    spark.createDataFrame([(name, number)], f"name string, {NUMBER} long").coalesce(1).write.mode("append").parquet(f"{root}/log")
+def record(spark: SparkSession, root: str, numbers: dict[str, int]) -> None:
+    """Log batches, by name, as added."""
+    spark.createDataFrame([*numbers.items()], f"name string, {NUMBER} long").coalesce(1).write.mode("append").parquet(f"{root}/log")
 
 
 def rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
