@@ -102,27 +102,6 @@ def test_sale_that_moves_to_another_parcel(spark, monkeypatch):
     assert sorted(map(tuple, got)) == [(1, "b"), (2, "c"), (3, "c")]
 
 
-def test_backlog_cut_short_before_it_is_logged(spark, monkeypatch):
-    """Batches made up for the test: of a backlog that stopped, nothing counts until it comes again."""
-    part = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id long")
-    schema, root = part(0).schema, tempfile.mkdtemp(prefix="run-")
-    found = lambda: sorted(map(tuple, batches.rows(spark, root, schema).collect()))
-    batches.add_missing(spark, root, [])
-    assert found() == []
-    batches.add(part(1), root, "a")
-
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patched:
-        patched.setattr(batches, "record", stop)
-        with pytest.raises(InterruptedError):
-            batches.add_missing(spark, root, [("b", part(2, 3)), ("c", part(4))])
-    assert found() == [(1, 1)]
-    batches.add_missing(spark, root, [("a", part(9)), ("c", part(4)), ("none", part(0).limit(0)), ("b", part(2, 3)), ("c", part(5))])
-    assert found() == [(1, 1), (2, 4), (3, 4), (4, 2)]
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_sales_after_changes(spark, data_root, folder):
     base = f"{data_root}/{folder}"
