@@ -120,3 +120,22 @@ def test_survey_cleaning_on_made_up_people(spark):
     assert got[3].height == 170 and got[7].weight == pytest.approx(70, abs=0.01) and got[8].weight == 154.322
     assert got[7].bmi == pytest.approx(24.22, abs=0.01) and got[7].obese == 0 and got[8].obese == 1
     assert got[9].bmi is None and got[9].obese is None and got[10].bmi is None and got[3].total_chol is None
+
+
+def test_refits_without_a_term_equal_full_fits(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 4))
+    x[:, 3] += x[:, 0]
+    y = rng.random(3000) < 1 / (1 + np.exp(1 - 3 * x[:, 0] - 0.1 * x[:, 1]))
+    rows = [(*map(float, r), int(t)) for r, t in zip(x, y)]
+    data = logistic.design(spark.createDataFrame(rows, "a double, b double, c double, d double, y int"), "y", list("abcd")).cache()
+    full = logistic.fit_many(data, np.ones((1, 5), dtype=bool))[0]
+    want = logistic.fit_many(data, np.array([np.arange(5) != j for j in range(1, 5)]))
+    passes = []
+    added_up = logistic._added_up
+    monkeypatch.setattr(logistic, "_added_up", lambda *a: passes.append(a) or added_up(*a))
+    weak = logistic.fit_without(data, full, [2, 3])
+    assert len(passes) <= 2
+    for got, fit in zip([*logistic.fit_without(data, full, [1]), *weak], want):
+        assert abs(got.deviance - fit.deviance) < 1e-5
+        np.testing.assert_allclose(got.beta, fit.beta, atol=1e-4)
