@@ -139,3 +139,13 @@ def test_refits_without_a_term_equal_full_fits(spark, monkeypatch):
     for got, fit in zip([*logistic.fit_without(data, full, [1]), *weak], want):
         assert abs(got.deviance - fit.deviance) < 1e-5
         np.testing.assert_allclose(got.beta, fit.beta, atol=1e-4)
+
+
+def test_packed_rows_give_the_same_fit(spark):
+    rows = [(float(i % 7), float(i * i % 11), int(i * i % 5 > 1)) for i in range(6000)]
+    data = logistic.design(spark.createDataFrame(rows, "a double, b double, y int").repartition(40), "y", ["a", "b"])
+    packed = logistic.packed(data)
+    assert packed.count() == 40
+    masks = np.array([[True, True, True], [True, False, True]])
+    for plain, fit in zip(logistic.fit_many(data, masks), logistic.fit_many(packed, masks)):
+        assert np.allclose(plain.beta, fit.beta, rtol=1e-9) and np.allclose(plain.cov, fit.cov) and abs(plain.aic - fit.aic) < 1e-6
