@@ -124,8 +124,10 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "
     def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
-            for id_, text, draw in zip(*(batch.column(c).to_pylist() for c in ("id", "text", "draw"))):
-                known = [words for _, words in model.sentences(text)[1]]
+            # One text at a time: all of a batch take several times its memory as Python strings.
+            for id_, text, draw in zip(*(batch.column(c) for c in ("id", "text", "draw"))):
+                id_, draw = id_.as_py(), draw.as_py()
+                known = [words for _, words in model.sentences(text.as_py())[1]]
                 if draw < max((shares[i] for words in known for i in words), default=share):
                     kept.append((id_, known))
             yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in kept], batch.column("id").type), pa.array(
