@@ -28,12 +28,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Of several rows with that doc_id, one stays.  Rows without a doc_id all stay."""
     copies = near_duplicates.near_duplicates(docs)
-    rows = copies.filter("doc_id is not null").groupBy("doc_id").agg(
-        F.count("*").alias("_rows"), F.min("kept").alias("_kept"))
-    marked = rows.filter("not _kept or _rows > 1")
-    single = docs.join(marked, "doc_id", "left_anti")
-    repeated = docs.join(marked.filter("_kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.select(*docs.columns).unionByName(repeated.select(*docs.columns))
+    kept = docs.join(copies.filter("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

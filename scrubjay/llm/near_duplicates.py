@@ -149,15 +149,16 @@ def _star_links(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS)
-                        for c in ("registers", "registers_b"))
+                        for c in ("registers_a", "registers_b"))
             near = np.flatnonzero(estimate((one == two).sum(1)) >= least)
             near = pa.array(near)
             some = pa.RecordBatch.from_arrays([c.take(near) for c in batch.columns], batch.schema.names)
-            same = [_alike(a, b, percent) for a, b in zip(_sets(some.column("shingles")), _sets(some.column("shingles_b")))]
+            same = [_alike(a, b, percent) for a, b in zip(_sets(some.column("shingles_a")), _sets(some.column("shingles_b")))]
             yield some.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    a = members.select(F.col("node").alias("a"), "registers", "shingles")
-    b = members.select(F.col("node").alias("b"), F.col("registers").alias("registers_b"), F.col("shingles").alias("shingles_b"))
+    # Both sides rename all columns, so that Spark deals the sets out once and reads them twice.
+    a, b = (members.select(F.col("node").alias(x), F.col("registers").alias(f"registers_{x}"), F.col("shingles").alias(f"shingles_{x}"))
+            for x in "ab")
     return pairs.join(a, "a").join(b, "b").mapInArrow(compare, "a long, b long")
 
 
@@ -170,13 +171,15 @@ def _rest_links(shared: DataFrame, known: DataFrame, members: DataFrame, percent
     placed = shared.join(known, "node", "left").select(
         "at", "band", "node", F.coalesce("component", "node").alias("component"))
     apart = placed.groupBy("at", "band").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"))
-    placed = placed.join(apart.filter("n > 2 and x < y").select("at", "band"), ["at", "band"]).join(members, "node")
-    weights = placed.groupBy("at", "band").agg(F.sum(F.octet_length("shingles") / 8 + 512).alias("weight"))
+    placed = placed.join(apart.filter("n > 2 and x < y").select("at", "band"), ["at", "band"])
+    # Sets are large: they join last, when each row has its block.
+    sizes = members.groupBy("node").agg(F.sum(F.octet_length("shingles") / 8 + 512).alias("size"))
+    weights = placed.join(sizes, "node").groupBy("at", "band").agg(F.sum("size").alias("weight"))
     parts = F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int")
     placed = placed.join(weights.select("at", "band", parts.alias("parts")), ["at", "band"])
     own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     blocks = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    blocks = blocks.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    blocks = blocks.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}).join(members, "node")
 
     def block(rows: pd.DataFrame, at: int, crossed: bool) -> Iterator[tuple[int, int]]:
         values = np.frombuffer(b"".join(rows["registers"]), np.uint16).reshape(-1, REGISTERS)

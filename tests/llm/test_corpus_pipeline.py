@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import corpus_pipeline as pipeline
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, toxicity int, node int, domain int"
@@ -24,6 +26,16 @@ def test_stages_keep_odd_rows_and_extra_columns(spark, sf001):
         assert stage(spark, docs.limit(0), sf001).count() == 0
 
 
+def test_copies_leave_with_one_shuffle_of_the_texts(spark, sf001, capsys):
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        pipeline.without_copies(spark, pipeline.read_documents(spark, sf001), sf001).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^]]*\btext#", capsys.readouterr().out)) == 1
+
+
 def test_whole_pipeline(spark, sf001):
     got = pipeline.run(spark, sf001)
     assert got.count() > 500 and got.filter("n_tokens is null").count() == 0
